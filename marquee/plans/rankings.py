@@ -181,5 +181,5 @@ def age_band_favourites_all(spark: SparkSession, source: "Tables | str", k: int
                             out_dir: str | None = None) -> DataFrame:
     """Job: write one table with every age band's top movies and return it."""
     t = as_tables(spark, source)
-    path = job_dir(spark, "age_band_favourites", out_dir)
-    return write_table(band_favourites(t, k), path)
+    root = job_dir(spark, "age_band_favourites", out_dir, t.key)
+    return write_table(band_favourites(t, k), f"{root}/age_band_favourites")

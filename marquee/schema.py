@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,6 +86,15 @@ class Tables:
         self.folder = folder
         self._frames = dict(frames or {})
 
+    @cached_property
+    def key(self) -> str:
+        """A name for this data set, stable for a folder, used to keep the
+        default outputs of different data sets apart."""
+        if self.folder is None:
+            return f"frames-{uuid.uuid4().hex[:12]}"
+        digest = hashlib.sha1(self.folder.encode()).hexdigest()[:12]
+        return f"{os.path.basename(self.folder) or 'tables'}-{digest}"
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Tables":
         return cls(spark, folder=folder.rstrip("/"))
@@ -105,6 +117,7 @@ class Tables:
         """A bundle that replaces some tables and keeps the rest."""
         merged = Tables(self.spark, self.folder, self._frames)
         merged._frames.update(frames)
+        merged.key = self.key
         return merged
 
     @cached_property

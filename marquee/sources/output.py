@@ -25,12 +25,14 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
+def job_dir(spark: SparkSession, job: str, out_dir: str | None = None,
+            dataset: str = "default") -> str:
     """The folder one job writes into: ``out_dir`` or a default under the
-    shared checkpoint folder."""
+    shared checkpoint folder. Jobs write each output to a named subfolder
+    of it and replace only those subfolders."""
     if out_dir:
         return out_dir.rstrip("/")
-    return f"{shared_dir(spark)}/marquee/{job}"
+    return f"{shared_dir(spark)}/marquee/{dataset}/{job}"
 
 
 def scratch_dir(spark: SparkSession, job: str) -> str:
