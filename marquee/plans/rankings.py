@@ -20,11 +20,22 @@ from marquee.sources.output import job_dir, write_table
 MOVIE = ("movie_id", "title", "genres")
 STATS = ("rating_sum", "rating_count", "rating_avg")
 
-BY_AVG = (F.desc("rating_avg"), F.asc("movie_id"))
-BY_COUNT = (F.desc("rating_count"), F.asc("movie_id"))
-BY_AVG_THEN_COUNT = (F.desc("rating_avg"), F.desc("rating_count"), F.asc("movie_id"))
-BY_AVG_COUNT_TITLE = (F.desc("rating_avg"), F.desc("rating_count"), F.asc("title"),
-                      F.asc("movie_id"))
+
+
+def by_avg() -> tuple:
+    return (F.desc("rating_avg"), F.asc("movie_id"))
+
+
+def by_count() -> tuple:
+    return (F.desc("rating_count"), F.asc("movie_id"))
+
+
+def by_avg_then_count() -> tuple:
+    return (F.desc("rating_avg"), F.desc("rating_count"), F.asc("movie_id"))
+
+
+def by_avg_count_title() -> tuple:
+    return (F.desc("rating_avg"), F.desc("rating_count"), F.asc("title"), F.asc("movie_id"))
 
 
 def _movie_stats(t: Tables) -> DataFrame:
@@ -35,14 +46,14 @@ def top_rated_ids(spark: SparkSession, source: "Tables | str", k: int | None = 1
     """Movie ids with the highest mean rating; ids missing from the catalogue compete."""
     t = as_tables(spark, source)
     stats = rated(t.ratings).groupBy("movie_id").agg(F.avg("rating").alias("rating_avg"))
-    return top_k(stats, BY_AVG, k)
+    return top_k(stats, by_avg(), k)
 
 
 def top_rated_movies(spark: SparkSession, source: "Tables | str", k: int | None = 10) -> DataFrame:
     """Catalogue movies with at least one rating, best mean first, with statistics."""
     t = as_tables(spark, source)
     joined = _movie_stats(t).join(t.movies.select(*MOVIE), "movie_id")
-    return top_k(joined.select(*MOVIE, *STATS), BY_AVG, k)
+    return top_k(joined.select(*MOVIE, *STATS), by_avg(), k)
 
 
 def top_rated_catalog(spark: SparkSession, source: "Tables | str", k: int | None = 10) -> DataFrame:
@@ -58,14 +69,14 @@ def most_watched_ids(spark: SparkSession, source: "Tables | str", k: int | None
     """Movie ids with the most rating rows; rows are never de-duplicated."""
     t = as_tables(spark, source)
     counts = rated(t.ratings).groupBy("movie_id").agg(F.count("*").alias("rating_count"))
-    return top_k(counts, BY_COUNT, k)
+    return top_k(counts, by_count(), k)
 
 
 def most_watched_movies(spark: SparkSession, source: "Tables | str", k: int | None = 10) -> DataFrame:
     """Catalogue movies with at least one rating, most rated first, with statistics."""
     t = as_tables(spark, source)
     joined = _movie_stats(t).join(t.movies.select(*MOVIE), "movie_id")
-    return top_k(joined.select(*MOVIE, *STATS), BY_COUNT, k)
+    return top_k(joined.select(*MOVIE, *STATS), by_count(), k)
 
 
 def most_watched_catalog(spark: SparkSession, source: "Tables | str", k: int | None = 10) -> DataFrame:
@@ -74,7 +85,7 @@ def most_watched_catalog(spark: SparkSession, source: "Tables | str", k: int | N
     joined = t.movies.select(*MOVIE).join(_movie_stats(t), "movie_id", "left")
     out = joined.select(*MOVIE, F.coalesce("rating_count", F.lit(0)).cast("long")
                         .alias("rating_count"), "rating_avg")
-    return top_k(out, BY_COUNT, k)
+    return top_k(out, by_count(), k)
 
 
 def _gender_ratings(t: Tables) -> DataFrame:
@@ -101,7 +112,7 @@ def gender_top_ids(spark: SparkSession, source: "Tables | str", k: int | None =
     t = as_tables(spark, source)
     avgs = _gender_ratings(t).groupBy("gender", "movie_id").agg(
         F.avg("rating").alias("rating_avg"))
-    ranked = top_k_per_group(avgs, ["gender"], BY_AVG, k)
+    ranked = top_k_per_group(avgs, ["gender"], by_avg(), k)
     return ranked.select("gender", "movie_id", "rating_avg")
 
 
@@ -110,7 +121,7 @@ def gender_top_movies(spark: SparkSession, source: "Tables | str", k: int | None
     t = as_tables(spark, source)
     stats = rating_stats(_gender_ratings(t), "gender", "movie_id")
     joined = stats.join(t.movies.select(*MOVIE), "movie_id")
-    ranked = top_k_per_group(joined, ["gender"], BY_AVG, k)
+    ranked = top_k_per_group(joined, ["gender"], by_avg(), k)
     return ranked.select("gender", *MOVIE, *STATS)
 
 
@@ -123,7 +134,7 @@ def age_top_ids(spark: SparkSession, source: "Tables | str", age_code: int = 1,
     """Movie ids an age band rates highest (mean, then count), with statistics."""
     t = as_tables(spark, source)
     stats = rating_stats(_band_ratings(t, age_code), "movie_id")
-    return top_k(stats.select("movie_id", *STATS), BY_AVG_THEN_COUNT, k)
+    return top_k(stats.select("movie_id", *STATS), by_avg_then_count(), k)
 
 
 def age_top_movies(spark: SparkSession, source: "Tables | str", age_code: int = 1,
@@ -132,7 +143,7 @@ def age_top_movies(spark: SparkSession, source: "Tables | str", age_code: int =
     t = as_tables(spark, source)
     stats = rating_stats(_band_ratings(t, age_code), "movie_id")
     joined = stats.join(t.movies.select(*MOVIE), "movie_id")
-    return top_k(joined.select(*MOVIE, *STATS), BY_AVG_COUNT_TITLE, k)
+    return top_k(joined.select(*MOVIE, *STATS), by_avg_count_title(), k)
 
 
 def age_top_short_titles(spark: SparkSession, source: "Tables | str", age_code: int = 1,
@@ -143,7 +154,7 @@ def age_top_short_titles(spark: SparkSession, source: "Tables | str", age_code:
     joined = stats.join(t.movies.select(*MOVIE), "movie_id")
     out = joined.select("movie_id", short_title_of("title").alias("short_title"), "genres",
                         *STATS)
-    return top_k(out, BY_AVG, k)
+    return top_k(out, by_avg(), k)
 
 
 def age_user_count(spark: SparkSession, source: "Tables | str", age_code: int = 1) -> DataFrame:
@@ -173,7 +184,7 @@ def band_favourites(t: Tables, k: int | None = 10) -> DataFrame:
     banded = rated(t.ratings).join(t.users.select("user_id", "age_code"), "user_id")
     stats = rating_stats(banded, "age_code", "movie_id")
     joined = stats.join(t.movies.select("movie_id", "title"), "movie_id")
-    ranked = top_k_per_group(joined, ["age_code"], BY_AVG_COUNT_TITLE, k)
+    ranked = top_k_per_group(joined, ["age_code"], by_avg_count_title(), k)
     return ranked.select("age_code", "rank", "movie_id", "title", *STATS)
 
 
