@@ -39,8 +39,9 @@ def all_reports_batch(spark: SparkSession, source: "Tables | str",
     """Job: read the four tables once, write every report to its own folder
     and return one row per report with where it went and its row count.
 
-    The rating table is persisted for the run, since most reports scan it;
-    each report is then one Spark job over the cached rows.
+    Each report is its own Spark job reading only the columns it needs
+    from the Parquet tables; the rating table is not cached, as at full size
+    a pruned scan is cheaper than materialising every column of it.
     """
     from marquee.plans import (
         activity,
@@ -54,8 +55,7 @@ def all_reports_batch(spark: SparkSession, source: "Tables | str",
 
     t = as_tables(spark, source)
     root = job_dir(spark, "all_reports", out_dir, t.key)
-    ratings = t.ratings.persist()
-    bundle = t.with_tables(ratings=ratings)
+    bundle = t
     reports = {
         "table_counts": lookups.table_counts,
         "users_with_occupation": lookups.users_with_occupation,
@@ -80,15 +80,12 @@ def all_reports_batch(spark: SparkSession, source: "Tables | str",
         "data_quality_summary": quality.data_quality_summary,
     }
     summaries = []
-    try:
-        for name, report in reports.items():
-            path = f"{root}/{name}"
-            written = write_table(report(spark, bundle), path)
-            summaries.append(written.agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("report"), F.lit(path).alias("path"), "row_count"))
-        write_table(movie_stats(bundle), f"{root}/movie_stats")
-    finally:
-        ratings.unpersist()
+    for name, report in reports.items():
+        path = f"{root}/{name}"
+        written = write_table(report(spark, bundle), path)
+        summaries.append(written.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("report"), F.lit(path).alias("path"), "row_count"))
+    write_table(movie_stats(bundle), f"{root}/movie_stats")
     out = summaries[0]
     for s in summaries[1:]:
         out = out.unionByName(s)
