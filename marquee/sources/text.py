@@ -43,7 +43,7 @@ def load_records(spark: SparkSession, path: str, fmt: LineFormat, on_bad: str =
     lines = _numbered(spark, path, fmt)
     if on_bad == "drop":
         return parse_lines(lines, fmt).drop("line_id")
-    # Every value is guarded by its line's verdict, so a malformed line
+    # Every value is guarded by its line's status, so a malformed line
     # fails whichever query reads any of its values: a filter, a join key or
     # an output column alike.
     tagged = classify_lines(lines).where(F.col("status") != "blank")

@@ -118,7 +118,7 @@ def test_factorization_beats_movie_mean(spark, folder):
 
 
 def test_recommendations_are_unseen_catalogue_movies(spark, folder):
-    recs = models.top10_recommendations(spark, folder)
+    recs = models.recommend_unseen_movies(spark, folder)
     rows = recs.collect()
     con = duck(folder)
     seen = set(con.execute("SELECT user_id, movie_id FROM ratings WHERE rating IS NOT NULL")
