@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 
 from marquee.operators import rated, rating_stats
 from marquee.operators.ranking_global import global_positions
+from marquee.plans import (
+    activity,
+    catalogue,
+    cohorts,
+    lookups,
+    occupations,
+    quality,
+    rankings,
+)
 from marquee.schema import Tables, as_tables
 from marquee.sources.output import job_dir, write_table
 
@@ -43,16 +52,6 @@ def all_reports_batch(spark: SparkSession, source: "Tables | str",
     from the Parquet tables; the rating table is not cached, as at full size
     a pruned scan is cheaper than materialising every column of it.
     """
-    from marquee.plans import (
-        activity,
-        catalogue,
-        cohorts,
-        lookups,
-        occupations,
-        quality,
-        rankings,
-    )
-
     t = as_tables(spark, source)
     root = job_dir(spark, "all_reports", out_dir, t.key)
     bundle = t
