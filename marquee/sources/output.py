@@ -12,6 +12,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Version of the default output layout. Streaming jobs keep state under their
+# folder; a release that changes a job's state or sink layout raises this so
+# it starts fresh instead of resuming from state it cannot read.
+LAYOUT_VERSION = 1
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it."""
@@ -32,7 +37,7 @@ def job_dir(spark: SparkSession, job: str, out_dir: str | None = None,
     of it and replace only those subfolders."""
     if out_dir:
         return out_dir.rstrip("/")
-    return f"{shared_dir(spark)}/marquee/{dataset}/{job}"
+    return f"{shared_dir(spark)}/marquee/v{LAYOUT_VERSION}/{dataset}/{job}"
 
 
 def scratch_dir(spark: SparkSession, job: str) -> str:
