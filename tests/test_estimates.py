@@ -141,3 +141,11 @@ def test_taste_clusters_cover_active_users(spark, folder):
     assert len({r.user_id for r in rows}) == len(rows)
     assert all(0 <= r.cluster < 5 for r in rows)
     assert out.where(F.col("cluster").isNull()).count() == 0
+    profiled = {u for (u,) in duck(folder).execute(r"""
+        SELECT DISTINCT r.user_id FROM ratings r JOIN movies m ON m.movie_id = r.movie_id
+        WHERE r.rating IS NOT NULL AND r.user_id IN (SELECT user_id FROM users)
+          AND regexp_replace(m.genres, '\|+$', '') <> ''""").fetchall()}
+    assert {r.user_id for r in rows} == profiled
+    again = {r.user_id: r.cluster for r in
+             models.user_taste_clusters(spark, folder, k=5).collect()}
+    assert again == {r.user_id: r.cluster for r in rows}
