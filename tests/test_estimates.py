@@ -133,6 +133,16 @@ def test_recommendations_are_unseen_catalogue_movies(spark, folder):
     for r in rows:
         ranks.setdefault(r.user_id, []).append(r.rank)
     assert all(sorted(v) == list(range(1, len(v) + 1)) for v in ranks.values())
+    known = con.execute("""
+        SELECT DISTINCT user_id, movie_id FROM ratings
+        WHERE rating IS NOT NULL AND user_id IN (SELECT user_id FROM users)
+          AND movie_id IN (SELECT movie_id FROM movies)""").fetchall()
+    items = {m for _, m in known}
+    rated_by = {}
+    for u, m in known:
+        rated_by.setdefault(u, set()).add(m)
+    for u, movies in rated_by.items():
+        assert per_user.get(u, 0) == min(10, len(items - movies))
 
 
 def test_taste_clusters_cover_active_users(spark, folder):
