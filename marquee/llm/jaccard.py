@@ -32,6 +32,9 @@ from marquee.llm.components import components
 from marquee.llm.words import mix, runs, words_of
 
 _U = np.uint64
+# The documents to compare are named to every executor, so that their texts need
+# not be shuffled, up to this many (16 bytes each).
+BROADCAST_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -192,7 +195,8 @@ def link_similar(docs: DataFrame, join: JaccardJoin = JaccardJoin(),
     postings = (texts.mapInArrow(_postings(join, ranks),
                                  "member long, key long, size long, place int, common long")
                 .groupBy("member", "key").agg(*[F.first(x).alias(x) for x in ("size", "place", "common")]))
-    links = _links(texts, named, postings.checkpoint(), ranks, join)
+    shared = postings.groupBy("member").count().where("count > 1").select("member")
+    links = _links(texts, named, postings.join(shared, "member").checkpoint(), ranks, join)
     classes = members.join(links, F.col("key") == F.col("node"), "left").select(
         "key", "first_id", F.coalesce("component", "key").alias("component"))
     lowest = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -221,17 +225,17 @@ def _links(texts: DataFrame, named: DataFrame, postings: DataFrame, ranks,
            join: JaccardJoin) -> DataFrame:
     """Components ``(node, component)`` of set keys."""
     hubs = (postings.groupBy("member")
-            .agg(F.max(F.struct("common", "size", "key", "place")).alias("hub"), F.count("*").alias("n"))
-            .where("n > 1").select("member", "hub.*"))
-    shared = postings.join(hubs.select("member", F.col("key").alias("hub_key")), "member").checkpoint()
-    tried = (shared.alias("a").join(hubs.alias("b"), "member")
+            .agg(F.max(F.struct("common", "size", "key", "place")).alias("hub"))
+            .select("member", "hub.*").checkpoint())
+    tried = (postings.alias("a").join(hubs.alias("b"), "member")
              .where((F.col("a.key") != F.col("b.key")) & _may_link(join.percent, "a", "b"))
              .select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct().checkpoint())
     first = _verified(tried, texts, named, ranks, join)
     groups = components(first).checkpoint()
 
-    placed = shared.join(groups, F.col("key") == F.col("node"), "left").select(
-        shared["*"], F.coalesce("component", "key").alias("component"))
+    placed = (postings.join(hubs.select("member", F.col("key").alias("hub_key")), "member")
+              .join(groups, F.col("key") == F.col("node"), "left")
+              .withColumn("component", F.coalesce("component", "key")).drop("node"))
     of_hub = groups.select(F.col("node").alias("hub_key"), F.col("component").alias("hub_component"))
     placed = placed.join(of_hub, "hub_key", "left").withColumn(
         "hub_component", F.coalesce("hub_component", "hub_key"))
@@ -250,7 +254,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, named: DataFrame, ranks,
     """The pairs whose prefixes meet under every order and whose sets are as
     similar as asked for."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    bearers = named.join(needed, "key").groupBy("key").agg(F.min("id").alias("id"))
+    bearers = named.join(needed, "key").groupBy("key").agg(F.min("id").alias("id")).checkpoint()
+    if bearers.count() <= BROADCAST_ROWS:
+        bearers = F.broadcast(bearers)
     sets = (texts.join(bearers, "id").select("key", "text").dropDuplicates(["key"])
             .mapInArrow(_full_sets(join, ranks),
                         "key long, shingles array<long>, prefixes array<array<long>>"))
