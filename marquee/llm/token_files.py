@@ -12,75 +12,81 @@ from __future__ import annotations
 
 import os
 import re
-import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from marquee.sources.output import scratch_dir
 
 MAX_BITS = 20
-RUN = 256
-BLOCK_IDS = 1 << 18
-REMEMBERED_WORDS = 1 << 18
+RUN = 128
+BLOCK_IDS = 1 << 16
+REMEMBERED_PIECES = 1 << 20
 
-BLOCK_SCHEMA = ("shard long, block int, start long, doc_ids array<long>, lengths array<long>, "
+BLOCK_SCHEMA = ("shard long, block int, n_ids long, doc_ids array<long>, lengths array<long>, "
                 "checkpoints array<long>, bits binary")
 
 
-def word_encoder(path: str, end_id: int) -> Callable[[str], np.ndarray]:
-    """A function that gives a text's ids under a tokenizer file, then ``end_id``.
+@lru_cache(maxsize=1)
+def piece_encoder(tokenizer_json: str, end_id: int) -> Callable[[str], bytes]:
+    """A function that gives a text's ids, then ``end_id``, as 32-bit numbers.
 
-    The tokenizer drops white space and treats what lies between as separate
-    words, so a text is cut at spaces and line ends, and the ids of a piece that
-    was seen before are looked up. What is remembered is bounded.
+    It is for tokenizers that drop white space and treat what lies between as
+    separate words. A text is cut at spaces and line ends, and pieces seen before
+    are looked up; new ones go to the tokenizer together. What is remembered is
+    bounded, and serves all tasks of a worker process.
     """
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
+    between, number = next(iter(special.items()), ("", None))
     known: dict[str, bytes] = {}
     cut = re.compile(r"[ \t\n\r]+").split
-
-    def encode(text: str) -> np.ndarray:
+    end = np.uint32(end_id).tobytes()
+    ids_of = lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    def learn(pieces: list[str]) -> None:
+        plain = [p for p in pieces if number is not None and between not in p]
+        ids = ids_of(f" {between} ".join(plain))
+        ends = [*np.flatnonzero(ids == number), len(ids)]
+        begins = [0, *(e + 1 for e in ends[:-1])]
+        known.update((p, ids[a:b].tobytes()) for p, a, b in zip(plain, begins, ends))
+        known.update((p, ids_of(p).tobytes()) for p in pieces if p not in known)
+
+    def encode(text: str) -> bytes:
         pieces = cut(text)
-        new = [piece for piece in set(pieces) if piece not in known]
+        new = {piece for piece in pieces if piece not in known}
         if new:
-            if len(known) + len(new) > REMEMBERED_WORDS:
+            if len(known) + len(new) > REMEMBERED_PIECES:
                 known.clear()
-                new = list(set(pieces))
-            for piece, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[piece] = np.array(found.ids, np.uint32).tobytes()
-        ids = b"".join(map(known.__getitem__, pieces))
-        return np.frombuffer(ids + np.uint32(end_id).tobytes(), np.uint32)
+                new = set(pieces)
+            learn(list(new))
+        return b"".join(map(known.__getitem__, pieces)) + end
 
     return encode
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1,
-                     key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(id, ids)``: each document's token ids as little-endian 32-bit numbers.
-    A null text is an empty one."""
-    name = os.path.basename(tokenizer_file)
-    docs.sparkSession.sparkContext.addFile(tokenizer_file)
+def encode_documents(texts: DataFrame, tokenizer_file: str, end_id: int = 1) -> DataFrame:
+    """``(id, ids)`` for ``texts(id, text)``, partition by partition and in the
+    same order. A null text is an empty one."""
+    shared = texts.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import SparkFiles
-
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        ids_of = word_encoder(SparkFiles.get(name), end_id)
+        ids_of = piece_encoder(shared.value, end_id)
         for batch in batches:
             for part in range(0, len(batch), 500):
                 rows = batch.slice(part, 500)
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("id"), pa.array([ids_of(t or "").tobytes()
-                                                  for t in rows.column("text").to_pylist()], pa.binary())],
-                    ["id", "ids"])
+                ids = [ids_of(text or "") for text in rows.column("text").to_pylist()]
+                yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array(ids, pa.binary())], ["id", "ids"])
 
-    return docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text")
-                       ).mapInArrow(encode, "id long, ids binary")
+    return texts.mapInArrow(encode, "id long, ids binary")
 
 
 def code_lengths(counts: np.ndarray, limit: int = MAX_BITS) -> np.ndarray:
@@ -175,41 +181,106 @@ def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["token", "n"])
 
 
-def _write_blocks(lengths):
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code, number, docs, parts, size, shard = Code(lengths.value), 0, [], [], 0, None
+def _pack(lengths):
+    """Blocks of whole documents: a partition is a shard, read in order."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        code, shard = Code(np.frombuffer(lengths.value, np.uint8)), TaskContext.get().partitionId()
+        number, keys, parts, size = 0, [], [], 0
+        kinds = (pa.int64(), pa.int32(), pa.int64(), *[pa.list_(pa.int64())] * 3, pa.binary())
 
         def block() -> pa.RecordBatch:
             bits, checkpoints = code.write(np.concatenate(parts))
-            values = (shard, number, start, docs, list(map(len, parts)), checkpoints.tolist(), bits)
-            kinds = (pa.int64(), pa.int32(), pa.int64(), *[pa.list_(pa.int64())] * 3, pa.binary())
+            values = (shard, number, size, keys, list(map(len, parts)), checkpoints, bits)
             return pa.RecordBatch.from_arrays(
-                [pa.array([v], k) for v, k in zip(values, kinds)],
-                ["shard", "block", "start", "doc_ids", "lengths", "checkpoints", "bits"])
+                [pa.array([value], kind) for value, kind in zip(values, kinds)],
+                ["shard", "block", "n_ids", "doc_ids", "lengths", "checkpoints", "bits"])
 
         for batch in batches:
-            for key, packed, before, of in zip(*(batch.column(c).to_pylist() for c in ("id", "ids", "start", "shard"))):
-                if parts and (size >= BLOCK_IDS or of != shard):
-                    yield block()
-                    docs, parts, size, number = [], [], 0, number + 1
-                if not parts:
-                    start, shard = before, of
-                docs.append(key)
-                parts.append(np.frombuffer(packed, np.uint32))
+            for key, packed in zip(batch.column("id").to_pylist(), batch.column("ids")):
+                keys.append(key)
+                parts.append(np.frombuffer(packed.as_buffer(), np.uint32))
                 size += len(parts[-1])
-        if parts:
+                if size >= BLOCK_IDS:
+                    yield block()
+                    number, keys, parts, size = number + 1, [], [], 0
+        if keys:
             yield block()
 
-    return write
+    return pack
+
+
+def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 1,
+                      key: str = "doc_id", text: str = "text") -> None:
+    """Write the ids of all documents under ``path``, in ascending order of
+    ``key`` with null first: ``codes`` has the bits of each token's code and
+    ``blocks`` the coded documents.
+
+    Each document ends with ``end_id``; a null text is an empty one. Rows that
+    repeat a key follow each other. ``docs`` may have any other columns.
+    """
+    spark = docs.sparkSession
+    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
+    counts = (encode_documents(texts, tokenizer_file, end_id).mapInArrow(_count_ids, "token long, n long")
+              .groupBy("token").agg(F.sum("n").alias("n")).toPandas())
+    total = np.zeros(int(counts["token"].max()) + 1 if len(counts) else 1, np.int64)
+    total[counts["token"]] = counts["n"]
+    lengths = code_lengths(total).astype(np.uint8)
+    spark.createDataFrame([(lengths.tobytes(),)], "lengths binary").coalesce(1).write.parquet(f"{path}/codes")
+    ordered = texts.repartitionByRange("id").sortWithinPartitions("id")
+    (encode_documents(ordered, tokenizer_file, end_id)
+     .mapInArrow(_pack(spark.sparkContext.broadcast(lengths.tobytes())), BLOCK_SCHEMA)
+     .write.parquet(f"{path}/blocks"))
+
+
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """``(id, start, ids)`` of every document under ``path``: the number of ids
+    before it, and its ids as little-endian 32-bit numbers."""
+    lengths = spark.read.parquet(f"{path}/codes").first()["lengths"]
+    shared = spark.sparkContext.broadcast(bytes(lengths))
+    blocks = spark.read.parquet(f"{path}/blocks")
+    # Only the figures of blocks and shards are added up, not their contents.
+    within = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    shards = blocks.groupBy("shard").agg(F.sum("n_ids").alias("n")).select("shard", (F.coalesce(F.sum("n").over(
+        Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).alias("before"))
+    starts = blocks.select("shard", "block", F.coalesce(F.sum("n_ids").over(within), F.lit(0)).alias("inside")).join(
+        shards, "shard").select("shard", "block", (F.col("before") + F.col("inside")).alias("start"))
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        code = Code(np.frombuffer(shared.value, np.uint8))
+        for batch in batches:
+            for k in range(len(batch)):
+                row = batch.slice(k, 1)
+                sizes, checkpoints = (row.column(c)[0].values.to_numpy() for c in ("lengths", "checkpoints"))
+                ids = code.read(row.column("bits")[0].as_py(), checkpoints, int(sizes.sum()))
+                ends = np.cumsum(sizes)
+                values = pa.Array.from_buffers(pa.binary(), len(sizes), [
+                    None, pa.py_buffer(np.concatenate([[0], ends * 4]).astype(np.int32)), pa.py_buffer(ids)])
+                same = [pa.array(np.full(len(sizes), row.column(c)[0].as_py())) for c in ("shard", "block")]
+                yield pa.RecordBatch.from_arrays(
+                    [*same, row.column("doc_ids")[0].values, pa.array(ends - sizes), values],
+                    ["shard", "block", "id", "at", "ids"])
+
+    return (blocks.select("shard", "block", "doc_ids", "lengths", "checkpoints", "bits")
+            .mapInArrow(unpack, "shard long, block long, id long, at long, ids binary")
+            .join(starts, ["shard", "block"]).select("id", (F.col("start") + F.col("at")).alias("start"), "ids"))
+
+
+def digest_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """Per document of the files: where its ids begin, how many it has, and the
+    CRC-32 of their bytes."""
+    return read_token_files(spark, path).select(
+        F.col("id").alias("doc_id"), "start", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
+
+
+def round_trip(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Write the documents to new token files in the shared folder and return
+    what the files hold. The tokenizer is the one in ``TOKENIZER_DIR``."""
+    path = scratch_dir(spark, "token-files")
+    write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return digest_token_files(spark, path)
 
 
-def write_token_files(encoded: DataFrame, path: str) -> str:
-    """Write ``encoded(id, ids)`` under ``path`` in ascending order of id, null
-    first: ``codes`` has the bits of each token's code, ``blocks`` the blocks.
-    Rows that repeat an id follow each other."""
-    spark = encoded.sparkSession
-    spark_path = f"{path}/ids"
-    ordered = encoded.withColumn("n", F.length("ids") / 4).orderBy("id", "ids")
-    ordered.withColumn("shard", F.spark_partition_id().cast("long")).write.option(
-        "compression", "zstd").parquet(spark_path)
-    return spark_path
+def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Token files of all documents of a folder of tables, read back."""
+    return round_trip(spark, spark.read.parquet(f"{folder}/documents.parquet"))
