@@ -53,19 +53,12 @@ def shingle_hashes(words: Column, size: int) -> Column:
 
 def simhash(features: Column) -> Column:
     """The 64-bit SimHash of an array of hashes: each bit as most of them have it."""
-    half = F.size(features) / 2
-
-    def bit(b: int) -> Column:
-        ones = F.aggregate(features, F.lit(0), lambda n, x: n + F.shiftright(x, b).bitwiseAND(
-            F.lit(1).cast("bigint")).cast("int"))
-        return F.when(ones > half, F.lit(1 << b if b < 63 else -(1 << 63)).cast("bigint")).otherwise(
-            F.lit(0).cast("bigint"))
-
-    bits = [bit(b) for b in range(BITS)]
-    total = bits[0]
-    for bit in bits[1:]:
-        total = total.bitwiseOR(bit)
-    return total
+    bit_of = lambda x, b: F.call_function("shiftright", x, b).bitwiseAND(F.lit(1).cast("bigint")).cast("int")
+    ones = F.aggregate(features, F.array_repeat(F.lit(0), BITS),
+                       lambda counts, x: F.transform(counts, lambda n, b: n + bit_of(x, b)))
+    signs = F.transform(ones, lambda n, b: F.when(2 * n > F.size(features), F.call_function(
+        "shiftleft", F.lit(1).cast("bigint"), b)).otherwise(F.lit(0).cast("bigint")))
+    return F.aggregate(signs, F.lit(0).cast("bigint"), lambda total, bit: total.bitwiseOR(bit))
 
 
 def blocks(fingerprint: Column, radius: int) -> Column:
@@ -75,11 +68,18 @@ def blocks(fingerprint: Column, radius: int) -> Column:
         F.lit((1 << (b - a)) - 1)).alias("bits")) for k, (a, b) in enumerate(zip(edges, edges[1:]))])
 
 
+_RUNS = "struct<out:array<struct<h:bigint,n:int>>,h:bigint,n:int>"
+
+
 def _counted(hashes: Column) -> Column:
     """Each hash with the number of its occurrence, so that sets of these
     compare as weighted sets do."""
-    ordered = F.array_sort(hashes)
-    return F.transform(ordered, lambda x, i: F.struct(x.alias("h"), (i - F.array_position(ordered, x) + 1).alias("n")))
+    def step(state: Column, x: Column) -> Column:
+        n = F.when(state["h"] == x, state["n"] + 1).otherwise(1)
+        return F.struct(F.concat(state["out"], F.array(F.struct(x, n).cast("struct<h:bigint,n:int>"))), x, n).cast(_RUNS)
+
+    start = F.struct(F.array().cast("array<struct<h:bigint,n:int>>"), F.lit(None).cast("bigint"), F.lit(0)).cast(_RUNS)
+    return F.aggregate(F.array_sort(hashes), start, step, lambda state: state["out"])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: Contamination = Contamination(),

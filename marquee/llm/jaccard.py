@@ -119,26 +119,30 @@ def _prefix(size: int, percent: int) -> int:
 
 
 def _postings(join: JaccardJoin, ranks):
-    """A row for each prefix member, with what a partner's size is held against."""
+    """A row for each prefix member, with what a partner's size is held against.
+    A task leaves out copies of texts it has seen."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.frombuffer(ranks.value, np.uint8)
+        table, seen = np.frombuffer(ranks.value, np.uint8), set()
         for batch in batches:
             members, keys, sizes, places, common = [], [], [], [], []
             for shingles in shingle_sets(batch.column("text"), join.words):
-                if not len(shingles):
+                key = set_key(shingles)
+                if not len(shingles) or key in seen:
                     continue
+                seen.add(key)
                 order = _in_order(shingles, table, 0)[:_prefix(len(shingles), join.percent)]
                 first = shingles[order]
                 cells = (first >> _U(64 - join.counter_bits)).astype(np.int64)
                 members.append(first.view(np.int64))
                 places.append(np.arange(len(first), dtype=np.int32))
-                for out, value in ((keys, set_key(shingles)), (sizes, len(shingles)),
+                for out, value in ((keys, key), (sizes, len(shingles)),
                                    (common, int(table[cells].mean() * 1000))):
                     out.append(np.full(len(first), value, np.int64))
             if members:
+                columns = [np.concatenate(x) for x in (members, keys, sizes, places, common)]
+                columns.insert(0, (columns[0] >> 32).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(x)) for x in (members, keys, sizes, places, common)],
-                    ["member", "key", "size", "place", "common"])
+                    [pa.array(x) for x in columns], ["cell", "member", "key", "size", "place", "common"])
 
     return scan
 
@@ -192,11 +196,7 @@ def link_similar(docs: DataFrame, join: JaccardJoin = JaccardJoin(),
     ranks = _ranks(spark, scanned, join)
     members = named.where("key is not null").groupBy("key").agg(F.min("id").alias("first_id"))
 
-    postings = (texts.mapInArrow(_postings(join, ranks),
-                                 "member long, key long, size long, place int, common long")
-                .groupBy("member", "key").agg(*[F.first(x).alias(x) for x in ("size", "place", "common")]))
-    shared = postings.groupBy("member").count().where("count > 1").select("member")
-    links = _links(texts, named, postings.join(shared, "member").checkpoint(), ranks, join)
+    links = _links(texts, named, _shared_postings(texts, ranks, join), ranks, join)
     classes = members.join(links, F.col("key") == F.col("node"), "left").select(
         "key", "first_id", F.coalesce("component", "key").alias("component"))
     lowest = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -205,6 +205,17 @@ def link_similar(docs: DataFrame, join: JaccardJoin = JaccardJoin(),
                          F.coalesce("component_id", "id").alias("component_id"))
 
 
+def _shared_postings(texts: DataFrame, ranks, join: JaccardJoin) -> DataFrame:
+    """The prefix members that two different sets have. Nearly all members have
+    one set only and are dropped by a small aggregate before the rest is joined."""
+    found = texts.mapInArrow(
+        _postings(join, ranks), "cell int, member long, key long, size long, place int, common long")
+    cells = (found.groupBy("cell").agg(F.min("key").alias("a"), F.max("key").alias("b"))
+             .where("a <> b").select("cell"))
+    return (found.join(cells, "cell", "left_semi").groupBy("member", "key")
+            .agg(*[F.first(x).alias(x) for x in ("size", "place", "common")]).checkpoint())
+
+
 def _ranks(spark: SparkSession, scanned: DataFrame, join: JaccardJoin):
     """The corpus-wide counters as one broadcast table of fixed size."""
     rows = (scanned.where("slice is not null").select("slice", "counters").repartition("slice")
