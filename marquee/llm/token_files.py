@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -34,42 +34,62 @@ BLOCK_SCHEMA = ("shard long, block int, n_ids long, doc_ids array<long>, lengths
                 "checkpoints array<long>, bits binary")
 
 
-@lru_cache(maxsize=1)
-def piece_encoder(tokenizer_json: str, end_id: int) -> Callable[[str], bytes]:
-    """A function that gives a text's ids, then ``end_id``, as 32-bit numbers.
+class PieceEncoder:
+    """Token ids of texts, for tokenizers that ignore the case of A-Z, drop white
+    space and never join a letter to the full stop or comma after it.
 
-    It is for tokenizers that drop white space and treat what lies between as
-    separate words. A text is cut at spaces and line ends, and pieces seen before
-    are looked up; new ones go to the tokenizer together. What is remembered is
-    bounded, and serves all tasks of a worker process.
+    A text is cut at spaces and line ends, and pieces seen before are looked up.
+    New ones go to the tokenizer together, without their case, stop or comma,
+    so that most of them are known after all. What is remembered is bounded.
     """
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-    between, number = next(iter(special.items()), ("", None))
-    known: dict[str, bytes] = {}
-    cut = re.compile(r"[ \t\n\r]+").split
-    end = np.uint32(end_id).tobytes()
-    ids_of = lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-
-    def learn(pieces: list[str]) -> None:
-        plain = [p for p in pieces if number is not None and between not in p]
-        ids = ids_of(f" {between} ".join(plain))
-        ends = [*np.flatnonzero(ids == number), len(ids)]
-        begins = [0, *(e + 1 for e in ends[:-1])]
-        known.update((p, ids[a:b].tobytes()) for p, a, b in zip(plain, begins, ends))
-        known.update((p, ids_of(p).tobytes()) for p in pieces if p not in known)
-
-    def encode(text: str) -> bytes:
-        pieces = cut(text)
-        new = {piece for piece in pieces if piece not in known}
+
+    def __init__(self, tokenizer_json: str, end_id: int):
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.end = np.uint32(end_id).tobytes()
+        self.between, self.number = next(
+            ((t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items()), ("\n", None))
+        self.marks = {mark: self._ids(mark).tobytes() for mark in ("", ".", ",")}
+        self.known: dict[str, bytes] = {}
+        self.stems: dict[str, bytes] = {}
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    def _learn(self, pieces: set[str]) -> None:
+        parts = []
+        for piece in pieces:
+            stem = piece.lower() if piece.isascii() and "|>" not in piece else piece
+            mark = stem[-1:] if stem[-1:] in (".", ",") and stem[-2:-1].isalpha() else ""
+            parts.append((piece, stem[:len(stem) - len(mark)], mark))
+        new = list({stem for _, stem, _ in parts if stem not in self.stems})
+        plain = [stem for stem in new if self.number is not None and self.between not in stem]
+        ids = self._ids(f" {self.between} ".join(plain))
+        ends = [*np.flatnonzero(ids == self.number).tolist(), len(ids)]
+        packed, begin = ids.tobytes(), 0
+        for stem, end in zip(plain, ends):
+            self.stems[stem] = packed[4 * begin:4 * end]
+            begin = end + 1
+        self.stems.update((stem, self._ids(stem).tobytes()) for stem in new if stem not in self.stems)
+        self.known.update((piece, self.stems[stem] + self.marks[mark]) for piece, stem, mark in parts)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids and the end id, as 32-bit numbers."""
+        cut = [re.split("[ \t\n\r]+", text) for text in texts]
+        pieces = set().union(*cut)
+        new = pieces.difference(self.known)
+        if len(self.known) + len(new) > REMEMBERED_PIECES:
+            self.known.clear()
+            self.stems.clear()
+            new = pieces
         if new:
-            if len(known) + len(new) > REMEMBERED_PIECES:
-                known.clear()
-                new = set(pieces)
-            learn(list(new))
-        return b"".join(map(known.__getitem__, pieces)) + end
+            self._learn(new)
+        return [b"".join(map(self.known.__getitem__, words)) + self.end for words in cut]
 
-    return encode
+
+@lru_cache(maxsize=1)
+def piece_encoder(tokenizer_json: str, end_id: int) -> PieceEncoder:
+    """The encoder that all tasks of a worker process share."""
+    return PieceEncoder(tokenizer_json, end_id)
 
 
 def encode_documents(texts: DataFrame, tokenizer_file: str, end_id: int = 1) -> DataFrame:
@@ -79,11 +99,11 @@ def encode_documents(texts: DataFrame, tokenizer_file: str, end_id: int = 1) ->
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        ids_of = piece_encoder(shared.value, end_id)
+        encoder = piece_encoder(shared.value, end_id)
         for batch in batches:
             for part in range(0, len(batch), 500):
                 rows = batch.slice(part, 500)
-                ids = [ids_of(text or "") for text in rows.column("text").to_pylist()]
+                ids = encoder.encode([text or "" for text in rows.column("text").to_pylist()])
                 yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array(ids, pa.binary())], ["id", "ids"])
 
     return texts.mapInArrow(encode, "id long, ids binary")
