@@ -101,8 +101,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: Contamination = Con
         anchors = F.broadcast(anchors)
 
     texts = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
+    # The words are a column of their own: a lambda would cut the text anew for each of them.
+    cut = texts.select("key", normal_words(F.col("text")).alias("words"))
     places = reduce(DataFrame.union, [
-        texts.select("key", F.posexplode(shingle_hashes(normal_words(F.col("text")), n)).alias("place", "hash"))
+        cut.select("key", F.posexplode(shingle_hashes(F.col("words"), n)).alias("place", "hash"))
         .join(anchors.where(F.col("size") == n), "hash")
         .select("key", "length", "size", F.greatest(F.col("place") - F.col("at"), F.lit(0)).alias("start"))
         for n in sizes]).distinct().checkpoint()
@@ -113,10 +115,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: Contamination = Con
                    normal_words(F.col("text")), F.col("start") + 1, F.col("length")).alias("words"))
                .where(F.size("words") > 0).distinct())
 
-    prints = [table.withColumn("fingerprint", simhash(F.transform("words", lambda w: F.xxhash64(w))))
+    prints = [table.withColumn("features", F.transform("words", lambda w: F.xxhash64(w)))
+              .withColumn("fingerprint", simhash(F.col("features")))
               .withColumn("counted", _counted(_by_size(sizes))).checkpoint() for table in (windows, items)]
     blocked = [t.select("*", F.explode(blocks(F.col("fingerprint"), rules.radius)).alias("b"))
-               .select("*", "b.*").drop("b", "words", "size") for t in prints]
+               .select("*", "b.*").drop("b", "words", "size", "features") for t in prints]
     near = (blocked[0].alias("w").join(blocked[1].alias("i"), ["length", "block", "bits"])
             .where(F.bit_count(F.col("w.fingerprint").bitwiseXOR(F.col("i.fingerprint"))) <= rules.radius))
     common = F.size(F.array_intersect("w.counted", "i.counted"))
