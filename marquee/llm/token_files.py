@@ -28,7 +28,7 @@ from marquee.sources.output import scratch_dir
 MAX_BITS = 20
 RUN = 128
 BLOCK_IDS = 1 << 16
-REMEMBERED_PIECES = 1 << 20
+REMEMBERED_PIECES = 300_000
 
 BLOCK_SCHEMA = ("shard long, block int, n_ids long, doc_ids array<long>, lengths array<long>, "
                 "checkpoints array<long>, bits binary")
@@ -62,6 +62,8 @@ class PieceEncoder:
             mark = stem[-1:] if stem[-1:] in (".", ",") and stem[-2:-1].isalpha() else ""
             parts.append((piece, stem[:len(stem) - len(mark)], mark))
         new = list({stem for _, stem, _ in parts if stem not in self.stems})
+        self._learn_letters([s for s in new if s.isalpha() and max(s) < "\u0250" and "\u0130" not in s])
+        new = [stem for stem in new if stem not in self.stems]
         plain = [stem for stem in new if self.number is not None and self.between not in stem]
         ids = self._ids(f" {self.between} ".join(plain))
         ends = [*np.flatnonzero(ids == self.number).tolist(), len(ids)]
@@ -72,6 +74,16 @@ class PieceEncoder:
         self.stems.update((stem, self._ids(stem).tobytes()) for stem in new if stem not in self.stems)
         self.known.update((piece, self.stems[stem] + self.marks[mark]) for piece, stem, mark in parts)
 
+    def _learn_letters(self, stems: list[str]) -> None:
+        """Stems of Latin letters are a word each to the tokenizer, which says
+        of every id to which word it belongs."""
+        found = self.tokenizer.encode(" ".join(stems), add_special_tokens=False)
+        sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=len(stems))
+        packed, begin = np.array(found.ids, np.uint32).tobytes(), 0
+        for stem, size in zip(stems, (4 * sizes).tolist()):
+            self.stems[stem] = packed[begin:begin + size]
+            begin += size
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids and the end id, as 32-bit numbers."""
         cut = [re.split("[ \t\n\r]+", text) for text in texts]
