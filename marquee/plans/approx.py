@@ -65,14 +65,17 @@ def sample_ratings_per_movie(spark: SparkSession, source: "Tables | str", k: int
                              seed: int = 7) -> DataFrame:
     """Up to ``k`` ratings per movie id, drawn uniformly without replacement.
 
-    Every row gets an independent seeded random key and the k smallest keys
-    per movie are kept. ``row_number() <= k`` lets Spark cut each movie to
+    Every row gets a key that is a hash of the seed, the row and, for repeated
+    rows, the number of the copy; the k smallest keys per movie are kept. So the
+    sample does not depend on how files are split. ``row_number() <= k`` lets Spark cut each movie to
     k rows inside every map task before the shuffle, so a movie with
     millions of ratings sends only k rows per task.
     """
     t = as_tables(spark, source)
-    keyed = rated(t.ratings).withColumn("_key", F.rand(seed)).withColumn(
-        "_tie", F.xxhash64("user_id", "movie_id", "rating", "rated_at"))
-    w = Window.partitionBy("movie_id").orderBy("_key", "_tie")
+    columns = ("user_id", "movie_id", "rating", "rated_at")
+    copies = rated(t.ratings).groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    keyed = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_n"))).withColumn(
+        "_key", F.xxhash64(F.lit(seed), *columns, "_copy"))
+    w = Window.partitionBy("movie_id").orderBy("_key", *columns)
     return keyed.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k).select(
         "user_id", "movie_id", "rating", "rated_at")

@@ -37,10 +37,15 @@ def join_inner(spark: SparkSession, source: "Tables | str") -> DataFrame:
 
 
 def join_right_outer(spark: SparkSession, source: "Tables | str") -> DataFrame:
-    """Ratings joined to movies keeping every movie; unrated ones get NULLs."""
+    """Ratings joined to movies keeping every movie; unrated ones get NULLs.
+
+    Written as an inner join, which Spark can split on a hot movie, and the
+    movies that no rating names."""
     t = as_tables(spark, source)
-    return ops.rated(t.ratings).select("movie_id", "user_id", "rating").join(
-        t.movies.select("movie_id", "title"), "movie_id", "right")
+    ratings = ops.rated(t.ratings).select("movie_id", "user_id", "rating")
+    movies = t.movies.select("movie_id", "title")
+    unrated = movies.join(ratings.select("movie_id").distinct(), "movie_id", "left_anti")
+    return ratings.join(movies, "movie_id").unionByName(unrated, allowMissingColumns=True)
 
 
 def join_star(spark: SparkSession, source: "Tables | str") -> DataFrame:

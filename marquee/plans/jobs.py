@@ -54,11 +54,20 @@ def all_reports_batch(spark: SparkSession, source: "Tables | str",
     """
     t = as_tables(spark, source)
     root = job_dir(spark, "all_reports", out_dir, t.key)
-    bundle = t
     reports = {
         "table_counts": lookups.table_counts,
         "users_with_occupation": lookups.users_with_occupation,
+        "users_with_occupation_count": lookups.users_with_occupation_count,
+        "user_movie_count": lookups.user_movie_count,
         "user_movies": lookups.user_movies,
+        "top_rated_ids": rankings.top_rated_ids,
+        "most_watched_ids": rankings.most_watched_ids,
+        "gender_top_ids": rankings.gender_top_ids,
+        "age_top_ids": rankings.age_top_ids,
+        "age_top_short_titles": rankings.age_top_short_titles,
+        "age_user_count": rankings.age_user_count,
+        "age_rating_count": rankings.age_rating_count,
+        "year_genre_pairs": catalogue.year_genre_pairs,
         "top_rated_movies": rankings.top_rated_movies,
         "top_rated_catalog": rankings.top_rated_catalog,
         "most_watched_movies": rankings.most_watched_movies,
@@ -81,10 +90,10 @@ def all_reports_batch(spark: SparkSession, source: "Tables | str",
     summaries = []
     for name, report in reports.items():
         path = f"{root}/{name}"
-        written = write_table(report(spark, bundle), path)
+        written = write_table(report(spark, t), path)
         summaries.append(written.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("report"), F.lit(path).alias("path"), "row_count"))
-    write_table(movie_stats(bundle), f"{root}/movie_stats")
+    write_table(movie_stats(t), f"{root}/movie_stats")
     out = summaries[0]
     for s in summaries[1:]:
         out = out.unionByName(s)

@@ -7,17 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.schema import Tables, as_tables
 from marquee.sources.sql import sql_over_views
 
-# Ratings of one age band per movie id. The right join keeps band users
-# without any rating, who form one group with a NULL movie_id.
+# Ratings of one age band per movie id. Band users without any rating form one
+# group with a NULL movie_id; it is added as a row of its own, so that the join of
+# the rating log is an inner one, which Spark can split on a hot user.
 AGE_BAND_RANKING = """
 SELECT r.movie_id,
        CAST(sum(r.rating) AS DOUBLE) AS rating_sum,
        count(r.rating) AS rating_count,
        avg(r.rating) AS rating_avg
 FROM (SELECT user_id, movie_id, rating FROM ratings WHERE rating IS NOT NULL) r
-RIGHT JOIN (SELECT user_id FROM users WHERE age_code = :age_code) u
+JOIN (SELECT user_id FROM users WHERE age_code = :age_code) u
   ON r.user_id = u.user_id
 GROUP BY r.movie_id
+UNION ALL
+(SELECT CAST(NULL AS BIGINT), CAST(NULL AS DOUBLE), CAST(0 AS BIGINT), CAST(NULL AS DOUBLE)
+ FROM users u
+ LEFT ANTI JOIN (SELECT DISTINCT user_id FROM ratings WHERE rating IS NOT NULL) r
+   ON r.user_id = u.user_id
+ WHERE u.age_code = :age_code
+ LIMIT 1)
 """
 
 

@@ -46,7 +46,7 @@ def _int(field: Column) -> Column:
 def _epoch(field: Column) -> Column:
     """Whole seconds since the epoch that a timestamp can hold."""
     seconds = whole_number(field, "bigint")
-    return F.when(F.abs(seconds) <= MAX_EPOCH_SECONDS, seconds)
+    return F.when(seconds.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS), seconds)
 
 
 @dataclass(frozen=True)

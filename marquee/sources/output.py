@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Version of the default output layout. Streaming jobs keep state under their
 # folder; a release that changes a job's state or sink layout raises this so
 # it starts fresh instead of resuming from state it cannot read.
-LAYOUT_VERSION = 1
+LAYOUT_VERSION = 2
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -57,3 +58,15 @@ def write_table(df: DataFrame, path: str, partitions: int | None = None) -> Data
         df = df.coalesce(partitions)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing was written there.
+    Any other error is raised: a table that cannot be read is not an empty one."""
+    try:
+        table = spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path) if schema else table
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None

@@ -25,22 +25,26 @@ from marquee.sources.delivery import (
 )
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per text line, blank lines included, in column ``line``."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+def scan_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """One row per text line, blank lines included, in column ``line``. The
+    ``encoding`` is one in which a line end is a single byte, such as ISO-8859-1."""
+    lines = spark.read.text(path)
+    if encoding.upper() != "UTF-8":
+        lines = lines.select(F.decode(F.col("value").cast("binary"), encoding).alias("value"))
+    return lines.withColumnRenamed("value", "line")
 
 
-def _numbered(spark: SparkSession, path: str, fmt: LineFormat) -> DataFrame:
-    return scan_lines(spark, path).select(
+def _numbered(spark: SparkSession, path: str, fmt: LineFormat, encoding: str) -> DataFrame:
+    return scan_lines(spark, path, encoding).select(
         F.monotonically_increasing_id().alias("line_id"), F.lit(fmt.file).alias("file"), "line")
 
 
-def load_records(spark: SparkSession, path: str, fmt: LineFormat, on_bad: str = "fail"
-                 ) -> DataFrame:
+def load_records(spark: SparkSession, path: str, fmt: LineFormat, on_bad: str = "fail",
+                 encoding: str = "UTF-8") -> DataFrame:
     """Typed records of one source file."""
     if on_bad not in ("fail", "drop"):
         raise ValueError("on_bad is 'fail' or 'drop'")
-    lines = _numbered(spark, path, fmt)
+    lines = _numbered(spark, path, fmt, encoding)
     if on_bad == "drop":
         return parse_lines(lines, fmt).drop("line_id")
     # Every value is guarded by its line's status, so a malformed line
@@ -60,30 +64,35 @@ def load_records(spark: SparkSession, path: str, fmt: LineFormat, on_bad: str =
     return records
 
 
-def load_users(spark: SparkSession, path: str, on_bad: str = "fail") -> DataFrame:
-    return load_records(spark, path, USERS_DAT, on_bad)
+def load_users(spark: SparkSession, path: str, on_bad: str = "fail",
+               encoding: str = "UTF-8") -> DataFrame:
+    return load_records(spark, path, USERS_DAT, on_bad, encoding)
 
 
-def load_movies(spark: SparkSession, path: str, on_bad: str = "fail") -> DataFrame:
-    return load_records(spark, path, MOVIES_DAT, on_bad)
+def load_movies(spark: SparkSession, path: str, on_bad: str = "fail",
+                encoding: str = "UTF-8") -> DataFrame:
+    return load_records(spark, path, MOVIES_DAT, on_bad, encoding)
 
 
-def load_ratings(spark: SparkSession, path: str, on_bad: str = "fail") -> DataFrame:
-    return load_records(spark, path, RATINGS_DAT, on_bad)
+def load_ratings(spark: SparkSession, path: str, on_bad: str = "fail",
+                 encoding: str = "UTF-8") -> DataFrame:
+    return load_records(spark, path, RATINGS_DAT, on_bad, encoding)
 
 
-def load_occupations(spark: SparkSession, path: str, on_bad: str = "fail") -> DataFrame:
-    return load_records(spark, path, OCCUPATIONS_DAT, on_bad)
+def load_occupations(spark: SparkSession, path: str, on_bad: str = "fail",
+                     encoding: str = "UTF-8") -> DataFrame:
+    return load_records(spark, path, OCCUPATIONS_DAT, on_bad, encoding)
 
 
-def load_text_tables(spark: SparkSession, folder: str, on_bad: str = "fail") -> Tables:
+def load_text_tables(spark: SparkSession, folder: str, on_bad: str = "fail",
+                     encoding: str = "UTF-8") -> Tables:
     """The four tables from ``users.dat``, ``movies.dat``, ``ratings.dat`` and
     ``occupations.dat`` in one folder, as a bundle every report accepts."""
     folder = folder.rstrip("/")
     return Tables.of(
         spark,
-        users=load_users(spark, f"{folder}/users.dat", on_bad),
-        movies=load_movies(spark, f"{folder}/movies.dat", on_bad),
-        ratings=load_ratings(spark, f"{folder}/ratings.dat", on_bad),
-        occupations=load_occupations(spark, f"{folder}/occupations.dat", on_bad),
+        users=load_users(spark, f"{folder}/users.dat", on_bad, encoding),
+        movies=load_movies(spark, f"{folder}/movies.dat", on_bad, encoding),
+        ratings=load_ratings(spark, f"{folder}/ratings.dat", on_bad, encoding),
+        occupations=load_occupations(spark, f"{folder}/occupations.dat", on_bad, encoding),
     )

@@ -8,17 +8,15 @@ rows instead of adding them again. Readers take the folders as one table.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.sources.output import read_if_exists
+
 
 def read_table(spark: SparkSession, table: str) -> DataFrame | None:
     """All epoch folders of a sink table, with their ``batch`` column."""
-    try:
-        return spark.read.parquet(table)
-    except AnalysisException:
-        return None
+    return read_if_exists(spark, table)
 
 
 def write_epoch(df: DataFrame, table: str, epoch: int, partition_by: str | None = None) -> None:
