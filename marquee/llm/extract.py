@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 PAGES_TOGETHER = 32
 # Pages of a template that must say the same before a place counts as fixed.
 MIN_SUPPORT = 3
+# Hosts with more pages than are aligned together are named to every executor, so that
+# pages are shuffled once, up to this many.
+BROADCAST_HOSTS = 1_000_000
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 SKIPPED = frozenset("script style noscript template nav footer aside form button select textarea iframe "
@@ -220,8 +223,13 @@ def extract_texts(pages: DataFrame) -> DataFrame:
     """
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"),
                         F.lower(F.coalesce(F.regexp_extract("url", "^[^/]*//([^/?#]*)", 1), F.lit(""))).alias("host"))
-    sizes = rows.groupBy("host").agg(F.ceil(F.count("*") / PAGES_TOGETHER).alias("groups"))
-    placed = rows.join(sizes, "host").withColumn("part", F.pmod(F.xxhash64("page_id", "url"), "groups"))
+    large = (rows.groupBy("host").agg(F.ceil(F.count("*") / PAGES_TOGETHER).alias("groups"))
+             .where("groups > 1").checkpoint())
+    if large.count() <= BROADCAST_HOSTS:
+        large = F.broadcast(large)
+    part = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("groups", F.lit(1)))
+    # Dealt out by host and part, or a large host would stay in the task of its join.
+    placed = rows.join(large, "host", "left").withColumn("part", part).repartition("host", "part")
 
     def extract(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["page_id", "url"])

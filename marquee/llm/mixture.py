@@ -107,7 +107,7 @@ def round_copies(units: DataFrame, seed: int = 0) -> DataFrame:
         counts = left.groupBy("number", "band").agg(F.count("*").alias("n"))
         cell = F.pmod(F.xxhash64(F.lit(seed + level), "id"), F.ceil(F.col("n") / GROUP))
         folded = (left.join(counts, ["number", "band"]).withColumn("cell", cell)
-                  .groupBy("number", "band", "cell")
+                  .repartition("number", "band", "cell").groupBy("number", "band", "cell")
                   .agg(F.sort_array(F.collect_list(F.struct("size", "id", "part"))).alias("units"))
                   .select("number", "band", _settle(F.col("units"), seed + level).alias("s"))
                   .checkpoint())
