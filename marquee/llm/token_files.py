@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marquee.sources.output import scratch_dir
+from marquee.sources.output import scratch_dir, write_table
 
 MAX_BITS = 20
 RUN = 128
@@ -105,8 +105,7 @@ def piece_encoder(tokenizer_json: str, end_id: int) -> PieceEncoder:
 
 
 def encode_documents(texts: DataFrame, tokenizer_file: str, end_id: int = 1) -> DataFrame:
-    """``(id, ids)`` for ``texts(id, text)``, partition by partition and in the
-    same order. A null text is an empty one."""
+    """``(id, ids)`` for ``texts(id, text)``. A null text is an empty one."""
     shared = texts.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,14 +251,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
-    counts = (encode_documents(texts, tokenizer_file, end_id).mapInArrow(_count_ids, "token long, n long")
+    # Kept as a table, so that each text meets the tokenizer once and only ids are shuffled.
+    encoded = write_table(encode_documents(texts, tokenizer_file, end_id), scratch_dir(spark, "token-ids"))
+    counts = (encoded.select("ids").mapInArrow(_count_ids, "token long, n long")
               .groupBy("token").agg(F.sum("n").alias("n")).toPandas())
     total = np.zeros(int(counts["token"].max()) + 1 if len(counts) else 1, np.int64)
     total[counts["token"]] = counts["n"]
     lengths = code_lengths(total).astype(np.uint8)
     spark.createDataFrame([(lengths.tobytes(),)], "lengths binary").coalesce(1).write.parquet(f"{path}/codes")
-    ordered = texts.repartitionByRange("id").sortWithinPartitions("id")
-    (encode_documents(ordered, tokenizer_file, end_id)
+    (encoded.repartitionByRange("id").sortWithinPartitions("id")
      .mapInArrow(_pack(spark.sparkContext.broadcast(lengths.tobytes())), BLOCK_SCHEMA)
      .write.parquet(f"{path}/blocks"))
 
