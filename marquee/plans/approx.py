@@ -45,20 +45,26 @@ def approx_heavy_hitter_movies(spark: SparkSession, source: "Tables | str",
         "movie_id", "approx_count")
 
 
-def approx_median_rating_per_genre(spark: SparkSession, source: "Tables | str",
-                                   accuracy: int = 10_000) -> DataFrame:
-    """Approximate median and 90th percentile of ratings per genre element.
+def approx_median_rating_per_genre(spark: SparkSession, source: "Tables | str") -> DataFrame:
+    """Median and 90th percentile of ratings per genre element: the smallest
+    rating that at least such a share of the genre's ratings does not exceed.
 
-    ``percentile_approx`` keeps a mergeable quantile summary per genre whose
-    rank error is about 1/accuracy of n; partial summaries are combined
-    map-side, so a genre holding most ratings costs no more memory.
+    Ratings are counted per movie and value before genres are joined, so the
+    percentiles are read from a few counts per genre and not from single rows.
     """
     t = as_tables(spark, source)
-    genres = explode_genres(t.movies)
-    joined = rated(t.ratings).select("movie_id", "rating").join(genres, "movie_id")
-    q = F.percentile_approx("rating", [0.5, 0.9], accuracy)
-    return joined.groupBy("genre").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
-        "genre", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+    counts = rated(t.ratings).groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("n"))
+    values = counts.join(explode_genres(t.movies), "movie_id").groupBy("genre", "rating").agg(
+        F.sum("n").alias("n"))
+    genre = Window.partitionBy("genre")
+    ranked = values.withColumn("_upto", F.sum("n").over(genre.orderBy("rating"))).withColumn(
+        "_all", F.sum("n").over(genre))
+
+    def percentile(share: float):
+        return F.min(F.when(F.col("_upto") >= share * F.col("_all"), F.col("rating")))
+
+    return ranked.groupBy("genre").agg(F.sum("n").alias("n"), percentile(0.5).alias("p50"),
+                                       percentile(0.9).alias("p90"))
 
 
 def sample_ratings_per_movie(spark: SparkSession, source: "Tables | str", k: int = 20,

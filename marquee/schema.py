@@ -48,6 +48,12 @@ TALLY = T.StructType([
     T.StructField("nums", T.IntegerType()),
 ])
 
+CATALOGUE_LINES = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("charset", T.StringType()),
+    T.StructField("raw", T.BinaryType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "occupations": OCCUPATIONS,
     "users": USERS,
@@ -55,6 +61,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "ratings": RATINGS,
     "landing_lines": LANDING_LINES,
     "tally_sink": TALLY,
+    "catalogue_lines": CATALOGUE_LINES,
 }
 
 # Age-band codes used in users.age_code and what each stands for.

@@ -119,9 +119,10 @@ def _numbers_ok(fmt: LineFormat, fields: Column) -> Column:
     return ok
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, *keep: str) -> DataFrame:
     """Every delivery line with ``status`` (blank, accepted or rejected) and,
-    for rejected lines, ``reason``: unknown_file, too_few_fields or bad_number."""
+    for rejected lines, ``reason``: unknown_file, too_few_fields or bad_number.
+    ``keep`` names further columns to carry along."""
     content = _content(F.col("line"))
     fields = _fields(content)
     status = F.lit("rejected")
@@ -136,10 +137,47 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         reason = F.when(is_file & ~wide, F.lit("too_few_fields")).when(
             is_file & wide, F.lit("bad_number")).otherwise(reason)
     status = F.when(_is_blank(content), F.lit("blank")).otherwise(status)
-    return lines.select("line_id", "file", "line", status.alias("status"),
+    return lines.select("line_id", "file", "line", *keep, status.alias("status"),
                         F.when(status == "rejected", reason).alias("reason"))
 
 
+def typed_fields(lines: DataFrame, fmt: LineFormat) -> DataFrame:
+    """``line``, the file's typed columns and ``accepted`` for every line that is
+    not blank. Each field is parsed once; what comes of it also settles
+    whether the line is accepted."""
+    content = _content(F.col("line"))
+    cut = lines.where(~_is_blank(content)).select("line", _fields(content).alias("_fields"))
+    parsed = cut.select("*", *_parsed(fmt, F.col("_fields")))
+    accepted = F.size("_fields") >= fmt.width
+    for name, _, number in fmt.fields:
+        if number:
+            accepted = accepted & F.col(name).isNotNull()
+    return parsed.withColumn("accepted", accepted).drop("_fields")
+
+
+# Pieces of UTF-16LE text in hexadecimal: a plain unit, or a surrogate pair.
+UTF16_CHARACTERS = r"\G(?:..(?:[0-9A-CEF].|D[0-7])|..D[89AB]..D[C-F])"
+
+
+def decode_lines(lines: DataFrame) -> DataFrame:
+    """``lines(charset, raw)`` with the text of ``raw`` in ``line``: NULL, and
+    the reason in ``damage``, if the encoding is unknown or has no such bytes.
+
+    Spark repairs some bytes and fails on others, so they are checked before.
+    """
+    raw, charset = F.col("raw"), F.col("charset")
+    valid = {
+        "ISO-8859-1": F.lit(True),
+        "UTF-8": F.is_valid_utf8(raw.cast("string")),
+        "UTF-16LE": F.regexp_replace(F.hex(raw), UTF16_CHARACTERS, "") == "",
+    }
+    line, damage = F.lit(None).cast("string"), F.lit("unknown_charset")
+    for name, good in valid.items():
+        line = F.when((charset == name) & good, F.decode(raw, name)).otherwise(line)
+        damage = F.when(charset == name, F.when(~good, "bad_encoding")).otherwise(damage)
+    return lines.withColumn("line", line).withColumn("damage", damage)
+
+
 def parse_lines(lines: DataFrame, fmt: LineFormat) -> DataFrame:
     """Accepted lines of one file as typed rows, keyed by ``line_id``."""
     content = _content(F.col("line"))

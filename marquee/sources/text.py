@@ -10,7 +10,7 @@ lines carry no record either way.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.schema import Tables
@@ -20,8 +20,8 @@ from marquee.sources.delivery import (
     RATINGS_DAT,
     USERS_DAT,
     LineFormat,
-    classify_lines,
     parse_lines,
+    typed_fields,
 )
 
 
@@ -50,14 +50,10 @@ def load_records(spark: SparkSession, path: str, fmt: LineFormat, on_bad: str =
     # Every value is guarded by its line's status, so a malformed line
     # fails whichever query reads any of its values: a filter, a join key or
     # an output column alike.
-    tagged = classify_lines(lines).where(F.col("status") != "blank")
-    fields = F.split(F.regexp_replace("line", r"\r\z", ""), "::", -1)
     bad = F.raise_error(F.concat(F.lit(f"malformed {fmt.file} line: "), F.col("line")))
-    cols: list[Column] = []
-    for i, (name, parse, _) in enumerate(fmt.fields):
-        value = parse(F.get(fields, i))
-        cols.append(F.when(F.col("status") == "accepted", value).otherwise(bad).alias(name))
-    records = tagged.select(*cols)
+    records = typed_fields(lines, fmt).select(*[
+        F.when(F.col("accepted"), F.col(name)).otherwise(bad).alias(name)
+        for name, _, _ in fmt.fields])
     if fmt is RATINGS_DAT:
         records = records.select("user_id", "movie_id", "rating",
                                  F.timestamp_seconds("epoch_seconds").alias("rated_at"))
