@@ -104,8 +104,15 @@ def piece_encoder(tokenizer_json: str, end_id: int) -> PieceEncoder:
     return PieceEncoder(tokenizer_json, end_id)
 
 
-def encode_documents(texts: DataFrame, tokenizer_file: str, end_id: int = 1) -> DataFrame:
-    """``(id, ids)`` for ``texts(id, text)``. A null text is an empty one."""
+def id_type(tokenizer_file: str, end_id: int = 1) -> str:
+    """The smallest kind of number that holds every id of a tokenizer."""
+    most = max(Tokenizer.from_file(tokenizer_file).get_vocab().values(), default=0)
+    return "<u2" if max(most, end_id) < 1 << 16 else "<u4"
+
+
+def encode_documents(texts: DataFrame, tokenizer_file: str, end_id: int, kind: str) -> DataFrame:
+    """``(id, ids)`` for ``texts(id, text)``, the ids being numbers of the given
+    kind. A null text is an empty one."""
     shared = texts.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +121,8 @@ def encode_documents(texts: DataFrame, tokenizer_file: str, end_id: int = 1) ->
         for batch in batches:
             for part in range(0, len(batch), 500):
                 rows = batch.slice(part, 500)
-                ids = encoder.encode([text or "" for text in rows.column("text").to_pylist()])
+                found = encoder.encode([text or "" for text in rows.column("text").to_pylist()])
+                ids = [np.frombuffer(packed, "<u4").astype(kind).tobytes() for packed in found]
                 yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array(ids, pa.binary())], ["id", "ids"])
 
     return texts.mapInArrow(encode, "id long, ids binary")
@@ -201,18 +209,21 @@ class Code:
         return out.reshape(-1)[:count]
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(0, np.int64)
-    for batch in batches:
-        for packed in batch.column("ids").to_pylist():
-            found = np.bincount(np.frombuffer(packed, np.uint32), minlength=len(total))
-            found[:len(total)] += total
-            total = found
-    used = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["token", "n"])
+def _count_ids(kind: str):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            for packed in batch.column("ids").to_pylist():
+                found = np.bincount(np.frombuffer(packed, kind), minlength=len(total))
+                found[:len(total)] += total
+                total = found
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["token", "n"])
+
+    return count
 
 
-def _pack(lengths):
+def _pack(lengths, kind: str):
     """Blocks of whole documents: a partition is a shard, read in order."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code, shard = Code(np.frombuffer(lengths.value, np.uint8)), TaskContext.get().partitionId()
@@ -229,7 +240,7 @@ def _pack(lengths):
         for batch in batches:
             for key, packed in zip(batch.column("id").to_pylist(), batch.column("ids")):
                 keys.append(key)
-                parts.append(np.frombuffer(packed.as_buffer(), np.uint32))
+                parts.append(np.frombuffer(packed.as_buffer(), kind))
                 size += len(parts[-1])
                 if size >= BLOCK_IDS:
                     yield block()
@@ -252,15 +263,16 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     spark = docs.sparkSession
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     # Kept as a table, so that each text meets the tokenizer once and only ids are shuffled.
-    encoded = write_table(encode_documents(texts, tokenizer_file, end_id), scratch_dir(spark, "token-ids"))
-    counts = (encoded.select("ids").mapInArrow(_count_ids, "token long, n long")
+    kind = id_type(tokenizer_file, end_id)
+    encoded = write_table(encode_documents(texts, tokenizer_file, end_id, kind), scratch_dir(spark, "token-ids"))
+    counts = (encoded.select("ids").mapInArrow(_count_ids(kind), "token long, n long")
               .groupBy("token").agg(F.sum("n").alias("n")).toPandas())
     total = np.zeros(int(counts["token"].max()) + 1 if len(counts) else 1, np.int64)
     total[counts["token"]] = counts["n"]
     lengths = code_lengths(total).astype(np.uint8)
     spark.createDataFrame([(lengths.tobytes(),)], "lengths binary").coalesce(1).write.parquet(f"{path}/codes")
     (encoded.repartitionByRange("id").sortWithinPartitions("id")
-     .mapInArrow(_pack(spark.sparkContext.broadcast(lengths.tobytes())), BLOCK_SCHEMA)
+     .mapInArrow(_pack(spark.sparkContext.broadcast(lengths.tobytes()), kind), BLOCK_SCHEMA)
      .write.parquet(f"{path}/blocks"))
 
 
