@@ -9,13 +9,18 @@ it.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Sixteen or more characters as credentials use them, at least one a digit.
-CANDIDATE = r"(?=[A-Za-z0-9+/_.=-]*[0-9])[A-Za-z0-9+/_.=-]{16,}"
+# Sixteen or more characters as credentials use them; one must be a digit.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
+DIGIT = re.compile("[0-9]")
 CONTEXT = 24
 ASSIGNED = r"(?i)(?:key|token|secret|password|passwd|auth|credential)[\"']?\s*[:=]\s*[\"']?$"
 TRAINING_ROWS = 20_000
@@ -26,21 +31,24 @@ def find_candidates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     every text: the character at which it begins, counted from 1, and up to
     ``CONTEXT`` characters on either side. Null texts have none. Repeated rows and
     null keys give theirs each; other columns are ignored."""
-    # Text between candidates and the candidates themselves, in turn.
-    rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).where(
-        F.regexp_like("text", F.lit(CANDIDATE)))
-    found = F.regexp_extract_all("text", F.lit(f"({CANDIDATE})"))
-    gaps = F.split("text", CANDIDATE)
-    starts = F.aggregate(F.zip_with(found, F.slice(gaps, 1, F.size(found)), lambda c, g: F.struct(
-        F.char_length(g).alias("gap"), F.char_length(c).alias("size"))), F.struct(
-            F.array().cast("array<int>").alias("at"), F.lit(1).alias("next")), lambda s, x: F.struct(
-            F.concat(s["at"], F.array(s["next"] + x["gap"])).alias("at"),
-            (s["next"] + x["gap"] + x["size"]).alias("next")), lambda s: s["at"])
-    return (rows.select("key", F.explode(F.arrays_zip(
-        found.alias("candidate"), starts.alias("position"), F.slice(gaps, 1, F.size(found)).alias("before"),
-        F.slice(gaps, 2, F.size(found)).alias("after"))).alias("c"))
-        .select(F.col("key").alias(key), "c.position", "c.candidate", F.expr(f"right(c.before, {CONTEXT})").alias("before"),
-                F.expr(f"left(c.after, {CONTEXT})").alias("after")))
+    rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for n, text in enumerate(batch.column("text").to_pylist()):
+                found = [(m.start() + 1, m[0]) for m in CANDIDATE.finditer(text or "") if DIGIT.search(m[0])]
+                if found:
+                    at, candidates = zip(*found)
+                    before = [text[max(0, a - 1 - CONTEXT):a - 1] for a in at]
+                    after = [text[a - 1 + len(c):a - 1 + len(c) + CONTEXT] for a, c in found]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("key").take(pa.array([n] * len(at))), pa.array(at, pa.int32()),
+                         *map(pa.array, (candidates, before, after))],
+                        ["key", "position", "candidate", "before", "after"])
+
+    kind = rows.schema["key"].dataType.simpleString()
+    return rows.mapInArrow(scan, f"key {kind}, position int, candidate string, before string, after string"
+                           ).withColumnRenamed("key", key)
 
 
 def _changes(text: Column, pair: str) -> Column:
@@ -66,7 +74,7 @@ def train_filter(labelled: DataFrame, words: list[str], rows: int = TRAINING_ROW
     """Fit the forest on findings with a ``label`` of 0 or 1: at most about
     ``rows`` of them, the same ones in every run."""
     order = F.xxhash64(F.lit(seed), "candidate", "before")
-    sample = labelled.orderBy(order).limit(rows).select(F.col("label").cast("double"), features(words).alias("features"))
+    sample = labelled.orderBy(order).limit(rows).select(F.col("label").cast("double"), features(words).alias("features")).checkpoint()
     return RandomForestClassifier(numTrees=30, maxDepth=8, seed=seed).fit(sample)
 
 

@@ -34,6 +34,12 @@ BLOCK_SCHEMA = ("shard long, block int, n_ids long, doc_ids array<long>, lengths
                 "checkpoints array<long>, bits binary")
 
 
+def latin(text: str) -> bool:
+    """Only Latin letters that stay single letters when a tokenizer normalizes
+    them; the dotted capital I becomes a letter and a mark."""
+    return text.isalpha() and max(text) < "\u0250" and "\u0130" not in text
+
+
 class PieceEncoder:
     """Token ids of texts, for tokenizers that ignore the case of A-Z, drop white
     space and never join a letter to the full stop or comma after it.
@@ -59,10 +65,10 @@ class PieceEncoder:
         parts = []
         for piece in pieces:
             stem = piece.lower() if piece.isascii() and "|>" not in piece else piece
-            mark = stem[-1:] if stem[-1:] in (".", ",") and stem[-2:-1].isalpha() else ""
+            mark = stem[-1:] if stem[-1:] in (".", ",") and latin(stem[-2:-1]) else ""
             parts.append((piece, stem[:len(stem) - len(mark)], mark))
         new = list({stem for _, stem, _ in parts if stem not in self.stems})
-        self._learn_letters([s for s in new if s.isalpha() and max(s) < "\u0250" and "\u0130" not in s])
+        self._learn_letters([s for s in new if latin(s)])
         new = [stem for stem in new if stem not in self.stems]
         plain = [stem for stem in new if self.number is not None and self.between not in stem]
         ids = self._ids(f" {self.between} ".join(plain))

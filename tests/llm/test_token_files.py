@@ -44,7 +44,7 @@ def test_ids_survive_coding(ids):
 @needs_tokenizer
 @settings(max_examples=300, deadline=None)
 @given(st.text(alphabet="aàÀ́ Bs'’tﬁ1٢.,\n\t\r\x0b\x1c  𝒳ǅ中", max_size=30)
-       | st.sampled_from(["a <|endoftext|> b", "a<|startoftext|>b", "don't  I'LL", "The end., A.b, B", "É. Σ, ΑΣ. x|>"]))
+       | st.sampled_from(["a <|endoftext|> b", "a<|startoftext|>b", "don't  I'LL", "The end., A.b, B", "É. Σ, ΑΣ. x|>", "İ, İ.", "क़, ড়."]))
 def test_pieces_give_the_ids_of_the_whole_text(text):
     whole = Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids
     with open(TOKENIZER) as f:
