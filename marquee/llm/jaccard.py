@@ -147,35 +147,36 @@ def _postings(join: JaccardJoin, ranks):
     return scan
 
 
-def _full_sets(join: JaccardJoin, ranks):
-    """Whole sets, and their prefixes under the orders after the first."""
+def _later_prefixes(join: JaccardJoin, ranks):
+    """The prefixes of a set under the orders after the first."""
+    def describe(shingles: np.ndarray) -> list[np.ndarray]:
+        table, length = np.frombuffer(ranks.value, np.uint8), _prefix(len(shingles), join.percent)
+        return [shingles[_in_order(shingles, table, k)[:length]].view(np.int64) for k in range(1, join.orders)]
+
+    return describe
+
+
+def _described(join: JaccardJoin, describe, kind: pa.DataType):
+    """A row for each text: the key of its set, and what ``describe`` says of it."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.frombuffer(ranks.value, np.uint8)
+        def rows() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(found, kind)], ["key", "found"])
+
         for batch in batches:
-            keys, sets, prefixes = [], [], []
-            for key, shingles in zip(batch.column("key").to_pylist(),
-                                     shingle_sets(batch.column("text"), join.words)):
-                length = _prefix(len(shingles), join.percent)
-                keys.append(key)
-                sets.append(shingles.view(np.int64))
-                prefixes.append([shingles[_in_order(shingles, table, k)[:length]].view(np.int64)
-                                 for k in range(1, join.orders)])
-                if sum(map(len, sets)) > 1 << 20:
-                    yield _set_rows(keys, sets, prefixes)
-                    keys, sets, prefixes = [], [], []
+            keys, found, size = [], [], 0
+            for shingles in shingle_sets(batch.column("text"), join.words):
+                keys.append(set_key(shingles))
+                found.append(describe(shingles))
+                size += len(shingles)
+                if size > 1 << 20:
+                    yield rows()
+                    keys, found, size = [], [], 0
             if keys:
-                yield _set_rows(keys, sets, prefixes)
+                yield rows()
 
     return scan
 
 
-def _set_rows(keys: list, sets: list, prefixes: list) -> pa.RecordBatch:
-    longs = pa.list_(pa.int64())
-    return pa.RecordBatch.from_arrays(
-        [pa.array(keys, pa.int64()), pa.array(sets, longs), pa.array(prefixes, pa.list_(longs))],
-        ["key", "shingles", "prefixes"])
-
-
 def link_similar(docs: DataFrame, join: JaccardJoin = JaccardJoin(),
                  key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` per document: the size of its set
@@ -263,23 +264,31 @@ def _links(texts: DataFrame, named: DataFrame, postings: DataFrame, ranks,
 def _verified(pairs: DataFrame, texts: DataFrame, named: DataFrame, ranks,
               join: JaccardJoin) -> DataFrame:
     """The pairs whose prefixes meet under every order and whose sets are as
-    similar as asked for."""
+    similar as asked for. Whole sets are moved only for pairs that pass the first test."""
+    longs = pa.list_(pa.int64())
+    meeting = _with_both(pairs, texts, named, _described(join, _later_prefixes(join, ranks), pa.list_(longs)),
+                         "array<array<long>>")
+    for k in range(join.orders - 1):
+        meeting = meeting.where(F.arrays_overlap(F.col("of_a")[k], F.col("of_b")[k]))
+    both = _with_both(meeting.select("a", "b").checkpoint(), texts, named,
+                      _described(join, lambda shingles: shingles.view(np.int64), longs), "array<long>")
+    common = F.size(F.array_intersect("of_a", "of_b"))
+    return both.where(common * (100 + join.percent) >= join.percent * (F.size("of_a") + F.size("of_b"))
+                      ).select("a", "b")
+
+
+def _with_both(pairs: DataFrame, texts: DataFrame, named: DataFrame, scan, kind: str) -> DataFrame:
+    """Each pair with what ``scan`` says of its two sets."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    bearers = named.join(needed, "key").groupBy("key").agg(F.min("id").alias("id")).checkpoint()
+    bearers = (named.join(needed, "key").groupBy("key").agg(F.min("id").alias("id"))
+               .select("id").distinct().checkpoint())
     if bearers.count() <= BROADCAST_ROWS:
         bearers = F.broadcast(bearers)
-    sets = (texts.join(bearers, "id").select("key", "text").dropDuplicates(["key"])
-            .mapInArrow(_full_sets(join, ranks),
-                        "key long, shingles array<long>, prefixes array<array<long>>"))
-    both = (pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("sa"),
-                                   F.col("prefixes").alias("pa")), "a")
-            .join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("sb"),
-                              F.col("prefixes").alias("pb")), "b"))
-    for k in range(join.orders - 1):
-        both = both.where(F.arrays_overlap(F.col("pa")[k], F.col("pb")[k]))
-    common = F.size(F.array_intersect("sa", "sb"))
-    return both.where(common * (100 + join.percent) >= join.percent * (F.size("sa") + F.size("sb"))
-                      ).select("a", "b")
+    # A repeated id can bear several texts, so the key comes from the text itself.
+    found = (texts.join(bearers, "id", "left_semi").select("text").distinct()
+             .mapInArrow(scan, f"key long, found {kind}"))
+    return (pairs.join(found.select(F.col("key").alias("a"), F.col("found").alias("of_a")), "a")
+            .join(found.select(F.col("key").alias("b"), F.col("found").alias("of_b")), "b"))
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,6 +42,13 @@ def test_one_document_of_each_component_stays(spark):
     assert kept.count(None) == 1
 
 
+def test_every_text_of_a_repeated_id_is_compared(spark):
+    words = [[f"{name}{i}" for i in range(60)] for name in "abcd"]
+    rows = [(1, " ".join(w)) for w in words] + [(k, " ".join([*w, "more"])) for k, w in enumerate(words, 2)]
+    found = link_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == 8 and {r["component_id"] for r in found} == {1}
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert link_similar(df).collect() == []
