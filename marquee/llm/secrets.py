@@ -70,18 +70,25 @@ def features(words: list[str]) -> Column:
 
 
 def train_filter(labelled: DataFrame, words: list[str], rows: int = TRAINING_ROWS,
-                 seed: int = 7) -> RandomForestClassificationModel:
+                 seed: int = 7) -> RandomForestClassificationModel | None:
     """Fit the forest on findings with a ``label`` of 0 or 1: at most about
-    ``rows`` of them, the same ones in every run."""
+    ``rows`` of them, the same ones in every run. None without labelled findings."""
     order = F.xxhash64(F.lit(seed), "candidate", "before")
     sample = labelled.orderBy(order).limit(rows).select(F.col("label").cast("double"), features(words).alias("features")).checkpoint()
+    if sample.isEmpty():
+        return None
     return RandomForestClassifier(numTrees=30, maxDepth=8, seed=seed).fit(sample)
 
 
-def score_findings(findings: DataFrame, model: RandomForestClassificationModel, words: list[str]) -> DataFrame:
-    """The findings with ``score``, the share of the forest's votes for a secret."""
+def score_findings(findings: DataFrame, model: RandomForestClassificationModel | None,
+                   words: list[str]) -> DataFrame:
+    """The findings with ``score``, the share of the forest's votes for a secret: 0 if
+    it was trained without any secret, null without a forest."""
+    if model is None:
+        return findings.withColumn("score", F.lit(None).cast("double"))
     scored = model.transform(findings.withColumn("features", features(words)))
-    return scored.select(*findings.columns, vector_to_array("probability")[1].alias("score"))
+    return scored.select(*findings.columns, F.coalesce(
+        F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0)).alias("score"))
 
 
 def common_words(docs: DataFrame, count: int = 300) -> list[str]:
