@@ -3,8 +3,8 @@
 Pages of one host come from one template. Their element trees are aligned by
 simple tree matching, a few dozen pages at a time. A place that says the same on
 pages which otherwise differ belongs to the template; places that vary hold
-content. The text is taken from the innermost container with nearly all of the
-varying text. Elements that by name or class are menus, footers, adverts and the
+content. The text is that of the page's articles or main element if these hold
+nearly all of the varying text, else all varying text. Elements that by name or class are menus, footers, adverts and the
 like are left out from the start, as their text varies too. A page that has no
 other page to be compared with is read by those names alone.
 """
@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 PAGES_TOGETHER = 32
 # Pages of a template that must say the same before a place counts as fixed.
 MIN_SUPPORT = 3
+# Share of a page's text that its articles or main element must hold to stand for the page.
+MAIN_SHARE = 0.8
 # Hosts with more pages than are aligned together are named to every executor, so that
 # pages are shuffled once, up to this many.
 BROADCAST_HOSTS = 1_000_000
@@ -205,12 +207,18 @@ def weight(node: Node) -> int:
 
 
 def main_text(page: Node) -> str:
-    """The blocks of the innermost container with nearly all of the page's text."""
-    node, total = page, weight(page)
-    while inner := next((child for child in node.children if child.tag in CONTAINERS and not child.skipped
-                         and total and weight(child) >= 0.8 * total), None):
-        node = inner
-    return "\n".join(blocks(node))
+    """The blocks of the page's articles or main element, and of a top heading beside
+    them. Where these are missing or leave out much of the text, all blocks of the page."""
+    found, left = [], [page]
+    while left:
+        node = left.pop()
+        if node.tag in ("article", "main", "h1"):
+            found.append(node)
+        else:
+            left += [child for child in reversed(node.children) if not (child.skipped or child.fixed)]
+    if sum(weight(node) for node in found if node.tag != "h1") < MAIN_SHARE * weight(page):
+        found = [page]
+    return "\n".join(line for node in found for line in blocks(node))
 
 
 def extract_texts(pages: DataFrame) -> DataFrame:

@@ -31,3 +31,13 @@ def test_long_page_and_deep_nesting():
     assert main_text(parse("<div>" * 3000 + "deep")) == "deep"
     many = "".join(f"<p>line {k}</p>" for k in range(20000))
     assert main_text(parse(f"<article>{many}</article>")).count("\n") == 19999
+
+
+def test_all_parts_of_an_article_are_kept():
+    long, short = "Long part. " * 20, "Short part."
+    assert main_text(parse(f"<article><h1>Title</h1><div><p>{long}</div></article>")) == f"Title\n{long.strip()}"
+    parts = f"<section><p>{long}</section><section><p>{short}</section>"
+    for page in (f"<article>{parts}</article>", f"<div><div>{parts}</div></div>", f"<main>{parts}</main><div>Next</div>",
+                 f"<article><p>{long}</article><article><p>{short}</article>"):
+        assert main_text(parse(page)) == f"{long.strip()}\n{short}"
+    assert main_text(parse(f"<h1>Title</h1><div><article>{long}</article></div>")) == f"Title\n{long.strip()}"
