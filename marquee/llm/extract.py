@@ -5,7 +5,8 @@ simple tree matching, a few dozen pages at a time. A place that says the same on
 pages which otherwise differ belongs to the template; places that vary hold
 content. The text is that of the page's articles or main element if these hold
 nearly all of the varying text, else all varying text. Elements that by name or class are menus, footers, adverts and the
-like are left out from the start, as their text varies too. A page that has no
+like are left out from the start, as their text varies too, but not if they hold
+the article itself. A page that has no
 other page to be compared with is read by those names alone.
 """
 
@@ -38,10 +39,20 @@ CONTAINERS = frozenset("html body div section article main #page".split())
 # An opening tag of the first kind ends an open element of the second.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"},
           "tr": {"tr"}}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# A class or id counts if all of it names such a part: "site-footer" does, "side-effects" does not.
+_PART = (r"(?:ads?|advert[a-z]*|banner|sponsor[a-z]*|promo[a-z]*|sidebar|side|menu|nav|navs|navbar|navigation|"
+         r"breadcrumbs?|footer|comments?|disqus|cookies?|consent|notices?|newsletter|subscribe|popup|modal|share|"
+         r"social|related|widget|toolbar|masthead|login|search)")
 BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|sponsor\w*|promo\w*|sidebar|side|menu|nav\w*|breadcrumbs?|footer|"
-    r"comments?|disqus|cookies?|consent|notices?|newsletter|subscribe|popup|modal|share|social|related|"
-    r"widget|toolbar|masthead|login|search)(?=$|[\s_-])", re.IGNORECASE)
+    rf"(?<!\S)(?:(?:site|page|main|top|bottom|primary|secondary|global|mobile|post|article|entry|blog)[_-]+)*{_PART}"
+    rf"(?:[_-]+(?:{_PART}|container|wrap|wrapper|inner|area|bar|box|block|lists?|links?|items?|icons?|buttons?|posts?|"
+    r"articles?|stories|section|title|form|[0-9][0-9x]*))*(?!\S)", re.IGNORECASE)
+# Parts that list other articles, such as teasers and readers' comments.
+LISTING_TAGS = frozenset("nav footer aside".split())
+LISTING = re.compile(r"comment|disqus|related", re.IGNORECASE)
+# Elements whose text is never shown as part of the page.
+UNSEEN = frozenset("script style noscript template select textarea iframe svg canvas head title".split())
 SPACE = re.compile(r"\s+")
 
 
@@ -53,27 +64,44 @@ class Node:
     skipped: bool = False
     parts: list = field(default_factory=list)
     fixed: bool = False
+    listing: bool = False
 
     @property
     def children(self) -> list[Node]:
         return [part for part in self.parts if isinstance(part, Node)]
 
 
+def _show(nodes: list[Node]) -> None:
+    """Read these elements after all, unless their text is never shown."""
+    if not any(node.tag in UNSEEN for node in nodes):
+        for node in nodes:
+            node.skipped = False
+
+
 class _Builder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Node("#page")
         self.open = [self.root]
+        # For each article or main element, the skipped elements around it.
+        self.articles = []
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
             self._end({"p"}, {"article", "div", "section", "td", "body", "li", "blockquote"})
         if tag in CLOSES:
             self._end(CLOSES[tag], {"ul", "ol", "dl", "table"})
-        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        inside_article = any(node.tag in ("article", "main") for node in self.open)
-        node = Node(tag, tag in SKIPPED or tag == "header" and not inside_article
+        around = {node.tag for node in self.open} if tag in ("header", "section") else ()
+        # Headings and sections of an article have ids made from their titles.
+        told = ("class", "role") if tag in HEADINGS or tag == "section" and "article" in around else ("class", "id", "role")
+        names = " ".join(v for k, v in attrs if k in told and v)
+        node = Node(tag, tag in SKIPPED or tag == "header" and not {"article", "main"}.intersection(around)
                     or bool(names and tag not in ("html", "body", "article", "main") and BOILERPLATE.search(names)))
+        node.listing = node.skipped and (tag in LISTING_TAGS or bool(LISTING.search(names)))
+        if tag in ("article", "main"):
+            self.articles.append([outer for outer in self.open if outer.skipped])
+            if tag == "main" or not any(outer.listing for outer in self.open):
+                _show(self.articles[-1])
         self.open[-1].parts.append(node)
         if tag not in VOID:
             self.open.append(node)
@@ -103,6 +131,9 @@ def parse(html: str) -> Node:
     builder = _Builder()
     builder.feed(html)
     builder.close()
+    if builder.articles and not blocks(builder.root):
+        for around in builder.articles:
+            _show(around)
     return builder.root
 
 

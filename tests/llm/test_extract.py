@@ -41,3 +41,19 @@ def test_all_parts_of_an_article_are_kept():
                  f"<article><p>{long}</article><article><p>{short}</article>"):
         assert main_text(parse(page)) == f"{long.strip()}\n{short}"
     assert main_text(parse(f"<h1>Title</h1><div><article>{long}</article></div>")) == f"Title\n{long.strip()}"
+
+
+def test_names_do_not_hide_the_article():
+    for name in ("content-sidebar-wrap", "elementor-widget-container", "widget", "related", "sidebar"):
+        assert main_text(parse(f'<div class="{name}"><article><p>Text</article></div>')) == "Text"
+    for name in ("content-sidebar-wrap", "elementor-widget-container"):
+        assert main_text(parse(f'<div class="{name}"><p>Text</div>')) == "Text"
+    page = '<article><p>Text<section id="side-effects"><h2 id="related-work">A</h2>b</section><section id="search">c</section></article>'
+    assert main_text(parse(page)) == "Text\nA\nb\nc"
+    assert main_text(parse(f'<form id="page">{page}</form>')) == "Text\nA\nb\nc"
+
+
+def test_parts_named_as_boilerplate_are_left_out():
+    for name in ("ad", "site-footer", "big cookie-banner", "related-posts", "comments-area", "widget_12", "Main-Menu"):
+        assert main_text(parse(f'<p>Text</p><div class="{name}">More<article>other</article></div>'
+                               if "comments" in name else f'<p>Text</p><div class="{name}">More</div>')) == "Text"
