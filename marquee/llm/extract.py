@@ -2,7 +2,7 @@
 
 Pages of one host come from one template. Their element trees are aligned by
 simple tree matching, a few dozen pages at a time. A place that says the same on
-pages which otherwise differ belongs to the template; places that vary hold
+several pages which otherwise differ belongs to the template; places that vary hold
 content. The text is that of the page's articles or main element if these hold
 nearly all of the varying text, else all varying text. Elements that by name or class are menus, footers, adverts and the
 like are left out from the start, as their text varies too, but not if they hold
@@ -65,6 +65,7 @@ class Node:
     parts: list = field(default_factory=list)
     fixed: bool = False
     listing: bool = False
+    said: str = ""
 
     @property
     def children(self) -> list[Node]:
@@ -170,8 +171,25 @@ def blocks(node: Node) -> list[str]:
 
 
 def align(a: list[Node], b: list[Node]) -> list[tuple[Node, Node]]:
-    """Simple tree matching of two lists of sibling trees: pairs of elements with
-    the same tag, in order, as many as can be. Equal ends are paired at once."""
+    """Pairs of elements of two lists of sibling trees, in order. Elements that say
+    the same are paired first, the others between them by simple tree matching."""
+    at = {}
+    for j, node in enumerate(b):
+        if node.said:
+            at.setdefault((node.tag, node.said), j)
+    pairs, i0, j0 = [], 0, 0
+    for i, node in enumerate(a):
+        j = at.get((node.tag, node.said), -1)
+        if j >= j0:
+            pairs += _align_tags(a[i0:i], b[j0:j])
+            pairs.append((node, b[j]))
+            i0, j0 = i + 1, j + 1
+    return pairs + _align_tags(a[i0:], b[j0:])
+
+
+def _align_tags(a: list[Node], b: list[Node]) -> list[tuple[Node, Node]]:
+    """Pairs of elements with the same tag, in order, as many as can be. Equal ends
+    are paired at once."""
     pairs, low, high = [], 0, 0
     while low < min(len(a), len(b)) and a[low].tag == b[low].tag:
         pairs.append((a[low], b[low]))
@@ -196,33 +214,74 @@ def align(a: list[Node], b: list[Node]) -> list[tuple[Node, Node]]:
     return pairs
 
 
+def _places(node: Node) -> list[Node]:
+    """The elements in which a template may say something: not those within a
+    sentence, as the sentence would lose words."""
+    if node.tag not in CONTAINERS and any(isinstance(part, str) and part.strip() for part in node.parts):
+        return []
+    return [child for child in node.children if not child.skipped]
+
+
+def _note_texts(page: Node) -> set[tuple[str, str]]:
+    """Note in every place of a page what it says; returns all of it."""
+    found, left = set(), _places(page)
+    while left:
+        node = left.pop()
+        if node.tag not in CONTAINERS:
+            node.said = "\n".join(blocks(node))
+            if node.said:
+                found.add((node.tag, node.said))
+        left += _places(node)
+    return found
+
+
 def find_template(pages: list[Node]) -> None:
     """Mark the places of a host's pages that belong to their template.
 
-    The first page is aligned with every other one. Copies of a page say nothing
-    about the template, so only pages with mostly other text count, and each
-    text only once."""
-    texts = [blocks(page) for page in pages]
-    first = set(texts[0])
-    different = {tuple(t): k for k, t in enumerate(texts) if 2 * len(first.intersection(t)) < len(t)}
-    if len(different) < MIN_SUPPORT:
+    A place belongs to it if several pages with mostly other text say the same
+    there, and at least half of such pages that have the place at all. So pages of
+    another layout do not count against it. Copies of a page say nothing about the
+    template. Pages are compared with one of them, and
+    then with others as long as these say things that several pages say and that
+    have not been settled."""
+    texts = [tuple(blocks(page)) for page in pages]
+    distinct = {text: k for k, text in enumerate(texts)}
+    if len(distinct) <= MIN_SUPPORT:
         return
-    same, places = Counter(), {}
-    for k in different.values():
-        level = [(pages[0], pages[k])]
+    said = [_note_texts(page) for page in pages]
+    count = Counter(place for k in distinct.values() for place in said[k])
+    open_ = {place for place, n in count.items() if n > MIN_SUPPORT}
+    for k in distinct.values():
+        if not open_.isdisjoint(said[k]):
+            open_ -= _mark_template(pages, k, texts, set(distinct.values()))
+
+
+def _mark_template(pages: list[Node], k: int, texts: list[tuple[str, ...]], distinct: set[int]) -> set[tuple[str, str]]:
+    """Compare all pages with page ``k`` and mark the template places found; returns
+    what was said in places with enough pages to decide."""
+    first = set(texts[k])
+    same, there, places = Counter(), Counter(), {}
+    for n, page in enumerate(pages):
+        counts = n in distinct and 2 * len(first.intersection(texts[n])) < len(texts[n])
+        if not counts and n != k:
+            continue
+        level = [(pages[k], page)]
         while level:
             a, b = level.pop()
-            if a.skipped or b.skipped:
-                continue
-            if a.tag not in CONTAINERS and (said := blocks(a)) and said == blocks(b):
-                same[id(a)] += 1
-                places.setdefault(id(a), [a]).append(b)
-            else:
-                level += align(a.children, b.children)
+            if a.said:
+                there[id(a)] += counts
+                if a.said == b.said:
+                    same[id(a)] += counts
+                    places.setdefault(id(a), []).append(b)
+            level += align(_places(a), _places(b))
+    settled = set()
     for key, support in same.items():
-        if support == len(different):
-            for node in places[key]:
-                node.fixed = True
+        if support >= MIN_SUPPORT:
+            settled.add((places[key][0].tag, places[key][0].said))
+            if 2 * support >= there[key]:
+                for node in places[key]:
+                    node.fixed = True
+    return settled
 
 
 def weight(node: Node) -> int:

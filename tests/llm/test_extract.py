@@ -1,4 +1,4 @@
-from marquee.llm.extract import extract_texts, main_text, parse
+from marquee.llm.extract import extract_texts, find_template, main_text, parse
 
 # Made-up pages of one site.
 PAGE = """<html><head><title>T{n}</title><style>p{{}}</style></head><body><header>Site</header>
@@ -57,3 +57,32 @@ def test_parts_named_as_boilerplate_are_left_out():
     for name in ("ad", "site-footer", "big cookie-banner", "related-posts", "comments-area", "widget_12", "Main-Menu"):
         assert main_text(parse(f'<p>Text</p><div class="{name}">More<article>other</article></div>'
                                if "comments" in name else f'<p>Text</p><div class="{name}">More</div>')) == "Text"
+
+
+def texts_of(pages):
+    trees = [parse(page) for page in pages]
+    find_template(trees)
+    return [main_text(tree) for tree in trees]
+
+
+def story(n, lines=3):
+    """A made-up page with neutral names whose template says two things."""
+    body = "".join(f"<p>Line {k} of {n}" for k in range(lines))
+    return f"<div><p>Our magazine</p></div><div>{body}<p>Read our other stories</p></div>"
+
+
+def test_pages_of_another_layout_do_not_hide_the_template():
+    home = "<h1>Welcome</h1><ul><li>One<li>Two</ul><p>All our news</p>"
+    want = ["\n".join(f"Line {k} of {n}" for k in range(3 + n % 3)) for n in range(8)]
+    stories = [story(n, 3 + n % 3) for n in range(8)]
+    for at in (0, 4, 8):
+        got = texts_of(stories[:at] + [home] + stories[at:])
+        assert got.pop(at) == "Welcome\nOne\nTwo\nAll our news"
+        assert got == want
+
+
+def test_repeated_words_within_sentences_and_few_headings_stay():
+    pages = [f"<p>Page {n} is <b>new</b> today</p><p>More {n}</p>" + "<h2>Sources</h2>" * (n < 4)
+             + f"<h2>Part {n}</h2><p>End {n}</p>" for n in range(12)]
+    got = texts_of(pages)
+    assert got[0] == "Page 0 is new today\nMore 0\nSources\nPart 0\nEnd 0"
