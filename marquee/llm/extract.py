@@ -239,9 +239,9 @@ def find_template(pages: list[Node]) -> None:
     """Mark the places of a host's pages that belong to their template.
 
     A place belongs to it if several pages with mostly other text say the same
-    there, and at least half of such pages that have the place at all. So pages of
-    another layout do not count against it. Copies of a page say nothing about the
-    template. Pages are compared with one of them, and
+    there, and at least half of such pages that have elements of its kind there. So
+    pages of another layout do not count against it. Copies of a page say nothing about the
+    template, but it is marked in them too. Pages are compared with one of them, and
     then with others as long as these say things that several pages say and that
     have not been settled."""
     texts = [tuple(blocks(page)) for page in pages]
@@ -263,17 +263,16 @@ def _mark_template(pages: list[Node], k: int, texts: list[tuple[str, ...]], dist
     same, there, places = Counter(), Counter(), {}
     for n, page in enumerate(pages):
         counts = n in distinct and 2 * len(first.intersection(texts[n])) < len(texts[n])
-        if not counts and n != k:
-            continue
         level = [(pages[k], page)]
         while level:
             a, b = level.pop()
-            if a.said:
-                there[id(a)] += counts
-                if a.said == b.said:
-                    same[id(a)] += counts
-                    places.setdefault(id(a), []).append(b)
-            level += align(_places(a), _places(b))
+            if a.said and a.said == b.said:
+                same[id(a)] += counts
+                places.setdefault(id(a), []).append(b)
+            x, y = _places(a), _places(b)
+            tags = {node.tag for node in y}
+            there.update(id(node) for node in x if counts and node.tag in tags)
+            level += align(x, y)
     settled = set()
     for key, support in same.items():
         if support >= MIN_SUPPORT:

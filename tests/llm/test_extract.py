@@ -81,8 +81,21 @@ def test_pages_of_another_layout_do_not_hide_the_template():
         assert got == want
 
 
+def test_template_is_marked_in_copies_and_short_pages():
+    pages = [story(n) for n in range(6)] + [story(0), story(5), story("x", 1), story("x", 1)]
+    got = texts_of(pages)
+    assert got[6] == got[0] == "Line 0 of 0\nLine 1 of 0\nLine 2 of 0"
+    assert got[7] == got[5] and got[8] == got[9] == "Line 0 of x"
+
+
 def test_repeated_words_within_sentences_and_few_headings_stay():
     pages = [f"<p>Page {n} is <b>new</b> today</p><p>More {n}</p>" + "<h2>Sources</h2>" * (n < 4)
              + f"<h2>Part {n}</h2><p>End {n}</p>" for n in range(12)]
     got = texts_of(pages)
     assert got[0] == "Page 0 is new today\nMore 0\nSources\nPart 0\nEnd 0"
+
+
+def test_a_passage_that_some_articles_share_stays():
+    pages = ["<article>" + "".join(f"<p>Line {k} of {n}</p>" for k in range(n)) + "<p>Shared passage</p>" * (n % 3 == 0)
+             + f"<p>End of {n}</p></article>" for n in range(4, 20)]
+    assert [n for n, text in enumerate(texts_of(pages), 4) if "Shared passage" in text] == [6, 9, 12, 15, 18]
