@@ -1,7 +1,7 @@
 """Line-first cleaning of documents.
 
-Every line is judged on its own by rules on punctuation, navigation and
-boilerplate. Lines that fail are removed, and a document that loses too much
+Every line is judged by rules on punctuation, navigation and boilerplate, together
+with the lines over which its sentence is wrapped. Lines that fail are removed, and a document that loses too much
 of its text that way is rejected whole. Base figures of the untouched text
 (length, symbols, repeated lines, repeated passages) reject a document before
 its lines are looked at.
@@ -24,9 +24,16 @@ from marquee.llm.words import runs, words_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SYMBOL = re.compile(r"[#*$%&|<>]")
-# Marks that end a sentence, and what may close after them.
-SENTENCE_END = re.compile("[.!?…:;。！？]['\"’”»)\\]]*$")
-SENTENCE_WITHIN = re.compile("[.!?…。！？]['\"’”»)\\]]*\\s")
+# Marks that end a sentence in the scripts of the world, and what may close after them.
+_WIDE = "。！？｡．"
+_MARKS = (".!?…‼‽⁇-⁉;։؝-؟۔܀-܂߹।॥෴།༎"
+          "၊။።፧፨᙮᜵᜶។៕᠃᠉᥄᥅᪨-᪫᭚᭛"
+          "᭞᭟᰻᰼᱾᱿꓿꘎꘏꡶꡷꣎꣏꤯꧈꧉꩝-꩟꯫")
+_CLOSING = "['\"’”“‘»«›‹)\\]」』）】》]*"
+SENTENCE_END = re.compile(f"[{_MARKS}{_WIDE}:;：；؛]{_CLOSING}$")
+SENTENCE_WITHIN = re.compile(f"[{_MARKS}]{_CLOSING}\\s|[{_WIDE}]")
+# What moves to the next line as a whole where text is wrapped: a word, or a sign of Chinese or Japanese.
+WRAPPED = re.compile(r"[぀-ヿ㐀-鿿]|\S+")
 NAVIGATION_MARK = re.compile(r"(?:^|\s)(?:[|>»›•·/]|::|-{2,})(?=\s|$)")
 # Phrases that belong to a site and not to an article.
 BOILERPLATE = re.compile(
@@ -49,42 +56,77 @@ class QualityRules:
 
 
 def line_failure(line: str, words: int, rules: QualityRules) -> str | None:
-    """The rule that a line with ``words`` words breaks, or None."""
+    """The rule that a line with ``words`` words breaks whatever stands around it, or None."""
     if len(NAVIGATION_MARK.findall(line)) >= rules.min_navigation_marks:
         return "navigation"
     if len(SYMBOL.findall(line)) > rules.max_symbol_share * words + 1:
         return "boilerplate"
-    if words < 2 * rules.heading_words and BOILERPLATE.search(line):
-        return "boilerplate"
     if words >= 4 and line.upper() == line and line.lower() != line:
         return "boilerplate"
-    stripped = line.rstrip()
+    return None
+
+
+def sentence_failure(text: str, words: int, rules: QualityRules) -> str | None:
+    """The rule that a line, or the lines over which a sentence is wrapped, breaks, or None."""
+    if words < 2 * rules.heading_words and BOILERPLATE.search(text):
+        return "boilerplate"
+    stripped = text.rstrip()
     if not SENTENCE_END.search(stripped[-8:]) and (
             words < rules.heading_words or not SENTENCE_WITHIN.search(stripped)):
         return "punctuation"
     return None
 
 
+def full_lines(lines: list[str]) -> set[int]:
+    """The lines of a paragraph in which the first word of the next had no room."""
+    width = max(map(len, lines), default=0)
+    return {n for n, (line, after) in enumerate(zip(lines, lines[1:]))
+            if len(line) + 1 + len(WRAPPED.match(after)[0]) > width}
+
+
+def wrapped_sentences(paragraphs: list[list[str]]) -> Iterator[tuple[int, range]]:
+    """The lines of each paragraph in runs, each up to the end of a sentence.
+
+    A line goes on in the next one if that begins in lower case, or if the line is
+    full. The longest line of a paragraph is always full, so before a capital this
+    counts only in a text with more full lines."""
+    full = [full_lines(lines) for lines in paragraphs]
+    wrapped = sum(map(len, full)) > 1
+    for k, lines in enumerate(paragraphs):
+        start = 0
+        for n, line in enumerate(lines):
+            first = lines[n + 1][0] if n + 1 < len(lines) else ""
+            if (not first or SENTENCE_END.search(line[-8:])
+                    or not (first.islower() and len(line.split()) >= 4)
+                    and not (n in full[k] and (wrapped or not first.isupper()))):
+                yield k, range(start, n + 1)
+                start = n + 1
+
+
 def clean_lines(text: str, rules: QualityRules) -> tuple[str, int, int, int]:
     """The text without failing lines, its words, the words removed, and how
     many lines with a word equal an earlier line. A repeated line is removed as
-    boilerplate; lines without a word stay."""
-    kept, seen = [], set()
-    remaining = lost = repeats = 0
-    for line in text.split("\n"):
-        words = len(WORD.findall(line))
-        if not words:
-            kept.append(line)
-            continue
-        again = line in seen
+    boilerplate; lines without a word stay. Wrapped lines are judged together."""
+    lines, seen = text.split("\n"), set()
+    counts = [len(WORD.findall(line)) for line in lines]
+    stays = [not words for words in counts]
+    repeats, paragraphs = 0, [[]]
+    for n, (line, words) in enumerate(zip(lines, counts)):
+        again = bool(words) and line in seen
         seen.add(line)
         repeats += again
-        if again or line_failure(line, words, rules):
-            lost += words
-        else:
-            kept.append(line)
-            remaining += words
-    return "\n".join(kept), remaining, lost, repeats
+        if words and line.strip() and not again and not line_failure(line, words, rules):
+            paragraphs[-1].append(n)
+        elif paragraphs[-1]:
+            paragraphs.append([])
+    for k, run in wrapped_sentences([[lines[n].strip() for n in paragraph] for paragraph in paragraphs]):
+        members = paragraphs[k][run.start:run.stop]
+        if not sentence_failure("\n".join(lines[n] for n in members), sum(counts[n] for n in members), rules):
+            for n in members:
+                stays[n] = True
+    remaining = sum(words for words, stay in zip(counts, stays) if stay)
+    return ("\n".join(line for line, stay in zip(lines, stays) if stay), remaining,
+            sum(counts) - remaining, repeats)
 
 
 def repeated_words(hashes: np.ndarray, window: int) -> int:

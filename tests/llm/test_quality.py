@@ -1,6 +1,7 @@
 import random
+import textwrap
 
-from marquee.llm.quality import judge_documents, keep_clean_documents
+from marquee.llm.quality import QualityRules, clean_lines, judge_documents, keep_clean_documents
 from tests.llm.brute import WORD
 
 SENTENCE = "The {0} river runs past the old {1} mill and on to the {2} sea."
@@ -51,3 +52,17 @@ def test_failing_lines_go_and_articles_stay(spark):
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string, n_chars int")
     assert judge_documents(df).collect() == [] and keep_clean_documents(df).collect() == []
+
+
+def test_wrapped_sentences_stay_whole():
+    text = article(7, 12).replace("\n", " ").replace("sea. The", "sea, and there the").replace("mill", "mill of the privacy policy", 1)
+    for width in (40, 72, 90):
+        wrapped = textwrap.fill(text, width)
+        assert clean_lines(wrapped, QualityRules())[0] == wrapped
+        assert clean_lines("Home\nNews\nAbout us\n" + wrapped, QualityRules())[0] == wrapped
+
+
+def test_sentences_of_other_scripts_end():
+    lines = ["नदी पुरानी चक्की के पास से बहती है।", "يجري النهر بجانب الطاحونة القديمة؟", "دریا پرانی چکی کے پاس سے بہتا ہے۔",
+             "河水流过旧磨坊。", "Գետը հոսում է ծովը։"]
+    assert clean_lines("\n".join(lines), QualityRules())[2] == 0
