@@ -1,6 +1,7 @@
 """Removing false alarms from a scan for secrets.
 
-The scan lists every string that could be a credential. A random forest trained
+The scan lists every string that could be a credential: long ones with a digit, and
+any value given to a name such as "password". A random forest trained
 on labelled findings then tells secrets from identifiers, numbers and long words
 by the candidate's length, the changes between kinds of characters in it, how
 much of it known words cover, whether it looks like a path, and the words beside
@@ -22,10 +23,32 @@ from pyspark.sql import functions as F
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
 DIGIT = re.compile("[0-9]")
 CONTEXT = 24
-ASSIGNED = r"(?i)(?:key|token|secret|password|passwd|auth|credential)[\"']?\s*[:=]\s*[\"']?$"
+_NAMED = r"(?:key|token|secret|password|passwd|auth|credential)[\"']?\s*[:=]{1,3}>?\s*"
+ASSIGNED = rf"(?i){_NAMED}[\"']?$"
+# A value given to such a name: all within its quotes, else all up to a space or the next name.
+NAME = re.compile(_NAMED, re.IGNORECASE)
+QUOTED = re.compile(r"""(["'])((?:\\.|(?!\1)[^\\\n])+)\1""")
+UNQUOTED = re.compile(r"""["']?((?:(?![&,;]["']?\w+["']?[:=])\S)+)""")
 TRAINING_ROWS = 20_000
 
 
+def candidates_of(text: str) -> list[tuple[int, str]]:
+    """Where each candidate of a text begins, counted from 1, and the candidate: long
+    strings with a digit, and whatever is given to the name of a credential."""
+    found = {(m.start() + 1, m[0]) for m in CANDIDATE.finditer(text) if DIGIT.search(m[0])}
+    at = 0
+    while name := NAME.search(text, at):
+        at = name.end()
+        if value := QUOTED.match(text, at):
+            found.add((value.start(2) + 1, value[2]))
+            # The quotes may hold further names.
+            at += 1
+        elif value := UNQUOTED.match(text, at):
+            found.add((value.start(1) + 1, value[1].rstrip(",;)]}\"'") or value[1]))
+            at = value.end()
+    return sorted(found)
+
+
 def find_candidates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, position, candidate, before, after)`` for every candidate of
     every text: the character at which it begins, counted from 1, and up to
@@ -36,8 +59,7 @@ def find_candidates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for n, text in enumerate(batch.column("text").to_pylist()):
-                found = [(m.start() + 1, m[0]) for m in CANDIDATE.finditer(text or "") if DIGIT.search(m[0])]
-                if found:
+                if found := candidates_of(text or ""):
                     at, candidates = zip(*found)
                     before = [text[max(0, a - 1 - CONTEXT):a - 1] for a in at]
                     after = [text[a - 1 + len(c):a - 1 + len(c) + CONTEXT] for a, c in found]
@@ -64,7 +86,7 @@ def features(words: list[str]) -> Column:
     return array_to_vector(F.array(*[x.cast("double") for x in (
         F.char_length(c), share("[0-9]"), share("[A-Z]"), share("[a-fA-F0-9]"),
         _changes(c, "(?<=[0-9])[A-Za-z]"), _changes(c, "(?<=[A-Za-z])[0-9]"), _changes(c, "(?<=[a-z])[A-Z]"),
-        1 - F.char_length(covered) / F.char_length(c), share("[/.]"), flag(c, r"^(?:/|\.|www)|\.[a-z]{2,4}$"),
+        1 - F.char_length(covered) / F.char_length(c), share("[/.]"), share("[^A-Za-z0-9]"), flag(c, r"^(?:/|\.|www)|\.[a-z]{2,4}$"),
         flag(before, ASSIGNED), flag(before, "[\"'=:]\\s*$"), flag(before, r"[A-Za-z]\s$"), flag(after, "^[\"']"),
         flag(after, r"^\s[A-Za-z]"))]))
 
