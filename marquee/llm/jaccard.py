@@ -300,9 +300,10 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_near_copies(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """One document of each component: the one with the smallest id. Rows
-    without an id stay; so does one row of a repeated id."""
-    linked = link_similar(docs, join)
-    copies = linked.where("component_id <> doc_id").select("doc_id")
-    named = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return named.join(copies, "doc_id", "left_anti").select(*docs.columns).union(
-        docs.where("doc_id is null"))
+    without an id stay. Different texts that bear one id are documents of their own."""
+    rows = docs.where("doc_id is not null").withColumn("_row", F.xxhash64("doc_id", "text"))
+    linked = link_similar(rows.select("_row", "text"), join, key="_row")
+    kept = (linked.join(rows.select("_row", "doc_id").distinct(), "_row").groupBy("component_id")
+            .agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first.*"))
+    return rows.dropDuplicates(["doc_id", "_row"]).join(kept, ["doc_id", "_row"], "left_semi").select(
+        *docs.columns).union(docs.where("doc_id is null"))

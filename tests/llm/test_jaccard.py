@@ -49,6 +49,13 @@ def test_every_text_of_a_repeated_id_is_compared(spark):
     assert len(found) == 8 and {r["component_id"] for r in found} == {1}
 
 
+def test_different_texts_of_one_id_stay(spark):
+    a, b, c = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(1, a), (5, a), (5, b), (6, b), (7, c), (7, c)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, drop_near_copies(df).collect())) == [(1, a), (5, b), (7, c)]
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert link_similar(df).collect() == []
