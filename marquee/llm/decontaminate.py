@@ -143,6 +143,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame,
                       rules: Contamination = Contamination()) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    found = find_leaks(docs, benchmark, rules).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_found")), "left_anti")
+    """The documents that hold no benchmark item. Each is judged by its own text, also
+    if it has no id or shares it."""
+    row = F.xxhash64("doc_id", "text")
+    found = find_leaks(docs.select(row.alias("_found"), "text"), benchmark, rules, key="_found").select("_found").distinct()
+    return docs.join(found, row == F.col("_found"), "left_anti")

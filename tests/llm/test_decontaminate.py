@@ -51,6 +51,13 @@ def test_leaks_match_comparing_every_window(spark):
     assert kept == {*range(len(texts)), None, 99} - {d for d, _ in expected}
 
 
+def test_clean_documents_without_an_id_stay(spark):
+    item = "one two three four five six seven"
+    docs = spark.createDataFrame([(None, item), (None, "clean"), (None, None), (4, item), (4, "other")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert {tuple(r) for r in drop_contaminated(docs, bench).collect()} == {(None, "clean"), (None, None), (4, "other")}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     bench = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
