@@ -14,7 +14,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+# Every byte of a slice takes some forty bytes of arrays.
+SLICE_BYTES = 1 << 18
 
 _U = np.uint64
 _BASE = _U(0x9E3779B97F4A7C15)
@@ -73,9 +74,10 @@ def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets, data
 
 
-def words_of(column: pa.Array, lower: bool = False) -> Iterator[Words]:
+def words_of(column: pa.Array, lower: bool = False, separator: np.ndarray = SEPARATOR) -> Iterator[Words]:
     """Cut a string column into words, some ``SLICE_BYTES`` of text at a time
-    (a longer text is a slice of its own). ``lower`` hashes A-Z as a-z."""
+    (a longer text is a slice of its own). ``lower`` hashes A-Z as a-z;
+    ``separator`` marks the bytes that stand between words."""
     if not len(column):
         return
     offsets, data = column_bytes(column)
@@ -84,12 +86,13 @@ def words_of(column: pa.Array, lower: bool = False) -> Iterator[Words]:
         last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1
         last = min(max(last, first + 1), len(column))
         yield _cut(first, offsets[first:last + 1] - offsets[first],
-                   data[offsets[first]:offsets[last]], lower)
+                   data[offsets[first]:offsets[last]], lower, separator)
         first = last
 
 
-def _cut(first: int, offsets: np.ndarray, data: np.ndarray, lower: bool) -> Words:
-    inside = ~SEPARATOR[data]
+def _cut(first: int, offsets: np.ndarray, data: np.ndarray, lower: bool,
+         separator: np.ndarray) -> Words:
+    inside = ~separator[data]
     begins, finishes = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     finishes[:-1] &= ~inside[1:]
