@@ -22,7 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +35,8 @@ ORDER = 5
 # Kinds of counts: of a word, of what follows a shorter context, and after the longest.
 WORD, SHORT, LONGEST = 0, 1, 2
 POSITIONS = 1 << 16
+CELLS = 1 << 14
+SLICE_BYTES = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -62,6 +64,16 @@ def spelled(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return column_bytes(pc.binary_join_element_wise("\n" * ORDER, words, closing, ""))
 
 
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch, some megabytes of text at a time."""
+    offsets, _ = column_bytes(batch.column("text"))
+    first = 0
+    while first < batch.num_rows:
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1)
+        yield batch.slice(first, last - first)
+        first = last
+
+
 def cells(offsets: np.ndarray, data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Places in ``data`` and, for each, its byte behind the ``ORDER`` bytes before it
     as one number; some places at a time."""
@@ -117,7 +129,7 @@ def context_key(last: np.ndarray, order: int) -> np.ndarray:
     return mix((last & _U((1 << 8 * order) - 1)) | _U(order << 8 * ORDER))
 
 
-GATHERED = "block int, kind int, key long, last long, next array<struct<byte:int,n:long>>"
+GATHERED = "block int, kind int, key long, last long, n long, next array<struct<byte:int,n:long>>"
 
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +137,7 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     learn from (0 where only other texts have it)."""
     for (block,), parts in sorted_groups(batches, "block"):
         words, contexts = Tally(), Tally()
-        for batch in parts:
+        for batch in (some for part in parts for some in slices(part)):
             learn = ~batch.column("held_out").to_numpy(zero_copy_only=False)
             for cut in words_of(batch.column("text"), lower=True):
                 sizes = np.diff(cut.bounds)
@@ -135,28 +147,32 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 of = np.searchsorted(offsets, places + offsets[0], "right") - 1
                 contexts.add(code, learn[of])
         keys, counts = words.all()
-        yield from _rows(block, WORD, keys, None, np.arange(len(keys) + 1), np.zeros(len(keys), np.int32), counts)
+        yield from _rows(block, WORD, keys, counts=counts)
         code, counts = contexts.all()
         for order in range(ORDER, 0, -1):
             code, counts = _totals(code & _U((1 << 8 * (order + 1)) - 1), counts)
             last = code >> _U(8)
             starts = np.flatnonzero(np.concatenate([[True], last[1:] != last[:-1]]))
             yield from _rows(block, LONGEST if order == ORDER else SHORT, context_key(last[starts], order),
-                             last[starts] if order == ORDER else None, np.append(starts, len(code)),
-                             (code & _U(255)).astype(np.int32), counts)
-
-
-def _rows(block: int, kind: int, keys, last, offsets, following, counts) -> Iterator[pa.RecordBatch]:
-    for a in range(0, len(keys), 1 << 16):
-        b = min(a + (1 << 16), len(keys))
-        low, high = offsets[a], offsets[b]
-        pairs = pa.StructArray.from_arrays([pa.array(following[low:high]), pa.array(counts[low:high])], ["byte", "n"])
+                             last[starts] if order == ORDER else None,
+                             following=(np.append(starts, len(code)), (code & _U(255)).astype(np.int32), counts))
+
+
+def _rows(block: int, kind: int, keys: np.ndarray, last: np.ndarray | None = None, counts: np.ndarray | None = None,
+          following: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema([("block", pa.int32()), ("kind", pa.int32()), ("key", pa.int64()), ("last", pa.int64()),
+                        ("n", pa.int64()), ("next", pa.list_(pa.struct([("byte", pa.int32()), ("n", pa.int64())])))])
+    for a in range(0, len(keys), POSITIONS):
+        b = min(a + POSITIONS, len(keys))
+        pairs = pa.nulls(b - a, schema.field("next").type)
+        if following:
+            offsets, after, often = following
+            here = slice(offsets[a], offsets[b])
+            pairs = pa.ListArray.from_arrays(pa.array((offsets[a:b + 1] - offsets[a]).astype(np.int32)),
+                                             pa.StructArray.from_arrays([pa.array(after[here]), pa.array(often[here])], ["byte", "n"]))
+        longs = [pa.nulls(b - a, pa.int64()) if x is None else pa.array(x[a:b].view(np.int64)) for x in (keys, last, counts)]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(b - a, block, np.int32)), pa.array(np.full(b - a, kind, np.int32)),
-             pa.array(keys[a:b].view(np.int64)),
-             pa.nulls(b - a, pa.int64()) if last is None else pa.array(last[a:b].view(np.int64)),
-             pa.ListArray.from_arrays(pa.array((offsets[a:b + 1] - low).astype(np.int32)), pairs)],
-            ["block", "kind", "key", "last", "next"])
+            [pa.array(np.full(b - a, block, np.int32)), pa.array(np.full(b - a, kind, np.int32)), *longs, pairs], schema=schema)
 
 
 class Mixer:
@@ -194,7 +210,7 @@ class Mixer:
         self.learn()
         self.log10 = self.scores()
 
-    def evidence(self, rows: np.ndarray | slice, without_own: bool) -> tuple[np.ndarray, np.ndarray]:
+    def evidence(self, rows: np.ndarray, without_own: bool) -> tuple[np.ndarray, np.ndarray]:
         """Log odds of the bits of each byte, per predictor, and the gate of each bit."""
         own = np.float32(without_own)
         along = self.along[:, self.at[:, rows]]
@@ -225,8 +241,8 @@ class Mixer:
                     squares += step ** 2
                     self.weights += (self.how.rate * step / np.sqrt(squares)).astype(np.float32)
                     done += 1
-            for a in range(0, len(cells), POSITIONS):
-                some = cells[a:a + POSITIONS]
+            for a in range(0, len(cells), CELLS):
+                some = cells[a:a + CELLS]
                 odds, gates = self.evidence(some, True)
                 total = (odds * self.weights[gates]).sum(2)
                 slot = gates * self.strengths + self.strength(total)
@@ -243,13 +259,13 @@ class Mixer:
     def scores(self) -> np.ndarray:
         """log10 of the probability of each cell's byte after its context."""
         found = np.empty(len(self.code))
-        for a in range(0, len(found), POSITIONS):
-            odds, gates = self.evidence(slice(a, a + POSITIONS), False)
+        for a in range(0, len(found), CELLS):
+            odds, gates = self.evidence(np.arange(a, min(a + CELLS, len(found))), False)
             total = (odds * self.weights[gates]).sum(2).astype(np.float64)
             plain = 1 / (1 + np.exp(-np.clip(total, -16, 16)))
             likelier = self.refined[gates, self.strength(total)]
             refined = np.where(total > 0, likelier, np.where(total < 0, 1 - likelier, 0.5))
-            found[a:a + POSITIONS] = np.log10((plain + refined) / 2).sum(0)
+            found[a:a + CELLS] = np.log10((plain + refined) / 2).sum(0)
         return found
 
     def token_scores(self, texts: pa.Array, count: int) -> np.ndarray:
@@ -274,38 +290,32 @@ class Mixer:
 def _score(how: ContextMixing, corpus: tuple[int, int, int]):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, parts in sorted_groups(batches, "block"):
-            model = None
-            tables = []
             for (is_text,), rows in sorted_groups(parts, "is_text"):
                 if not is_text:
-                    tables = [_table(batch) for batch in rows]
+                    model = _model(how, rows)
                     continue
-                if model is None:
-                    model = _model(how, tables)
-                    tables = []
                 for batch in rows:
-                    yield _scored(batch, *model, corpus)
+                    for some in slices(batch):
+                        yield _scored(some, *model, corpus)
 
     return scan
 
 
-def _table(batch: pa.RecordBatch) -> tuple:
-    following = batch.column("next")
-    pairs = following.flatten()
-    return (batch.column("kind").to_numpy(), batch.column("key").to_numpy(),
-            batch.column("last").fill_null(0).to_numpy(), following.value_lengths().fill_null(0).to_numpy(),
-            pairs.field("byte").to_numpy(), pairs.field("n").to_numpy())
-
-
-def _model(how: ContextMixing, tables: list[tuple]) -> tuple:
-    kind, key, last, sizes, following, counts = (np.concatenate(x) for x in zip(*tables))
-    is_word = kind == WORD
-    of_word = np.repeat(is_word, sizes)
-    words = key[is_word].view(_U)
-    order = np.argsort(words)
-    return (words[order], counts[of_word][order],
-            Mixer(how, key[~is_word], last[~is_word], kind[~is_word] == LONGEST, sizes[~is_word],
-                  following[~of_word], counts[~of_word]))
+def _model(how: ContextMixing, batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, Mixer]:
+    """Words with their counts, and the predictions of all contexts."""
+    words, contexts = [], []
+    for batch in batches:
+        is_word = pc.equal(batch.column("kind"), WORD)
+        some = batch.filter(is_word)
+        words.append((some.column("key").to_numpy().view(_U), some.column("n").to_numpy()))
+        some = batch.filter(pc.invert(is_word))
+        pairs = some.column("next").flatten()
+        contexts.append((some.column("key").to_numpy(), some.column("last").fill_null(0).to_numpy(),
+                         some.column("kind").to_numpy() == LONGEST, some.column("next").value_lengths().to_numpy(),
+                         pairs.field("byte").to_numpy(), pairs.field("n").to_numpy()))
+    keys, counts = (np.concatenate(x) for x in zip(*words))
+    order = np.argsort(keys)
+    return keys[order], counts[order], Mixer(how, *(np.concatenate(x) for x in zip(*contexts)))
 
 
 def _scored(batch: pa.RecordBatch, words: np.ndarray, counts: np.ndarray, mixer: Mixer,
@@ -314,7 +324,10 @@ def _scored(batch: pa.RecordBatch, words: np.ndarray, counts: np.ndarray, mixer:
     sizes, often = [], []
     for cut in words_of(texts, lower=True):
         sizes.append(np.diff(cut.bounds) + 1)
-        found = counts[np.searchsorted(words, cut.hashes >> _U(1))]
+        keys = cut.hashes >> _U(1)
+        place = np.minimum(np.searchsorted(words, keys), len(words) - 1)
+        # A word that the model leaves out was learned from once.
+        found = np.where(words[place] == keys, counts[place], 1) if len(words) else np.ones(len(keys), np.int64)
         often.append(np.insert(found, cut.bounds[1:], ends))
     sizes, often = np.concatenate(sizes), np.concatenate(often)
     starts = np.cumsum(sizes) - sizes
@@ -349,13 +362,17 @@ def score_texts(docs: DataFrame, held_out, how: ContextMixing = ContextMixing(),
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))
     gathered = write_table(dealt.repartition(blocks, "block").sortWithinPartitions("block").mapInArrow(_gather, GATHERED),
                            scratch_dir(docs.sparkSession, "language-model"))
-    tokens, types = (gathered.where(F.col("kind") == WORD).groupBy("key").agg(F.sum(F.col("next")[0]["n"]).alias("n"))
+    # Most words occur once in the corpus; their counts need not travel back to the blocks.
+    words = gathered.where(F.col("kind") == WORD).select("block", "kind", "key", "n")
+    tokens, types = (words.groupBy("key").agg(F.sum("n").alias("n"))
                      .agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first())
     corpus = tokens + ends, types + int(ends > 0), ends
-    totals = (gathered.select("key", "kind", F.explode("next").alias("next"))
-              .groupBy("key", "kind", "next.byte").agg(F.sum("next.n").alias("n"))
-              .groupBy("key", "kind").agg(F.collect_list(F.struct("byte", "n")).alias("next")))
-    model = gathered.select("block", "key", "kind", "last").join(totals, ["key", "kind"])
+    known = words.withColumn("n", F.sum("n").over(Window.partitionBy("key"))).where("n <> 1")
+    contexts = gathered.where(F.col("kind") != WORD).select("block", "kind", "key", "last", "next")
+    totals = (contexts.select("key", F.explode("next").alias("next"))
+              .groupBy("key", "next.byte").agg(F.sum("next.n").alias("n"))
+              .groupBy("key").agg(F.collect_list(F.struct("byte", "n")).alias("next")))
+    model = known.unionByName(contexts.drop("next").join(totals, "key"), allowMissingColumns=True)
     texts = dealt.withColumn("is_text", F.lit(1))
     scored = (model.withColumn("is_text", F.lit(0)).unionByName(texts, allowMissingColumns=True)
               .repartition(blocks, "block").sortWithinPartitions("block", "is_text")
