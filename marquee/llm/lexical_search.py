@@ -26,6 +26,10 @@ BETWEEN_TERMS = np.ones(256, bool)
 for _first, _last in ((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF)):
     BETWEEN_TERMS[_first:_last + 1] = False
 
+# Classes chosen for some item are named to every task up to this many, so that a class with
+# very many members is cut down before it is put together.
+BROADCAST_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Ranking:
@@ -186,7 +190,10 @@ def _search(docs: DataFrame, terms: DataFrame, how: Ranking, key: str, text: str
     by_class = Window.partitionBy("item").orderBy(F.desc("score"), "first_id", "bag")
     classes = (scored.withColumn("place", F.row_number().over(by_class)).where(F.col("place") <= how.top)
                .drop("place").checkpoint())
-    members = (sized.join(classes.select("bag").distinct(), "bag", "left_semi").withColumn("place", F.row_number().over(Window.partitionBy(*same).orderBy("id")))
+    chosen = classes.select("bag").distinct().checkpoint()
+    if chosen.count() <= BROADCAST_ROWS:
+        chosen = F.broadcast(chosen)
+    members = (sized.join(chosen, "bag", "left_semi").withColumn("place", F.row_number().over(Window.partitionBy(*same).orderBy("id")))
                .where(F.col("place") <= how.top)
                .withColumn("first_id", F.min("id").over(Window.partitionBy(*same)))
                .select("bag", "first_id", F.col("id").alias("found")))
