@@ -46,7 +46,7 @@ class ContextMixing:
     in one, and the least number of them. ``word_share``: how much of a word's
     probability comes from its frequency as a whole; the rest from its spelling."""
 
-    block_bytes: int = 64 << 20
+    block_bytes: int = 32 << 20
     prior: float = 0.3
     rate: float = 0.05
     batch: int = 4096
@@ -204,7 +204,7 @@ class Mixer:
         ordered = keys[order].view(_U)
         by_hash = np.argsort(ordered)
         self.at = np.stack([np.searchsorted(place, by_hash[np.searchsorted(
-            ordered, context_key(last, k), sorter=by_hash)] << 8 | following) for k in range(1, ORDER + 1)])
+            ordered, context_key(last, k), sorter=by_hash)] << 8 | following) for k in range(1, ORDER + 1)]).astype(np.int32)
         self.weights = np.full((8 * (ORDER + 1), ORDER), 0.3, np.float32)
         self.strengths = 32
         self.learn()
