@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("occupations", "users", "movies", "ratings", "landing_lines", "tally_sink")
+TABLES = ("occupations", "users", "movies", "ratings", "landing_lines", "tally_sink", "rating_feed")
 
 
 @pytest.fixture(scope="session")
