@@ -25,7 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.components import components
@@ -195,9 +195,9 @@ def link_similar(docs: DataFrame, join: JaccardJoin = JaccardJoin(),
         "id long, size long, key long, slice int, counters binary").checkpoint()
     named = scanned.where("slice is null").select("id", "size", "key")
     ranks = _ranks(spark, scanned, join)
-    members = named.where("key is not null").groupBy("key").agg(F.min("id").alias("first_id"))
+    members = named.where("key is not null").groupBy("key").agg(F.min("id").alias("first_id")).checkpoint()
 
-    links = _links(texts, named, _shared_postings(texts, ranks, join), ranks, join)
+    links = _links(texts, members, _shared_postings(texts, ranks, join), ranks, join)
     classes = members.join(links, F.col("key") == F.col("node"), "left").select(
         "key", "first_id", F.coalesce("component", "key").alias("component"))
     lowest = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -208,12 +208,12 @@ def link_similar(docs: DataFrame, join: JaccardJoin = JaccardJoin(),
 
 def _shared_postings(texts: DataFrame, ranks, join: JaccardJoin) -> DataFrame:
     """The prefix members that two different sets have. Nearly all members have
-    one set only and are dropped by a small aggregate before the rest is joined."""
+    one set only; they are dropped where their cell holds no other set."""
     found = texts.mapInArrow(
         _postings(join, ranks), "cell int, member long, key long, size long, place int, common long")
-    cells = (found.groupBy("cell").agg(F.min("key").alias("a"), F.max("key").alias("b"))
-             .where("a <> b").select("cell"))
-    return (found.join(cells, "cell", "left_semi").groupBy("member", "key")
+    cell = Window.partitionBy("cell")
+    return (found.withColumn("a", F.min("key").over(cell)).withColumn("b", F.max("key").over(cell))
+            .where("a <> b").groupBy("member", "key")
             .agg(*[F.first(x).alias(x) for x in ("size", "place", "common")]).checkpoint())
 
 
@@ -233,7 +233,7 @@ def _may_link(percent: int, a: str, b: str):
     return rest * (100 + percent) >= percent * (F.col(f"{a}.size") + F.col(f"{b}.size"))
 
 
-def _links(texts: DataFrame, named: DataFrame, postings: DataFrame, ranks,
+def _links(texts: DataFrame, members: DataFrame, postings: DataFrame, ranks,
            join: JaccardJoin) -> DataFrame:
     """Components ``(node, component)`` of set keys."""
     hubs = (postings.groupBy("member")
@@ -242,7 +242,7 @@ def _links(texts: DataFrame, named: DataFrame, postings: DataFrame, ranks,
     tried = (postings.alias("a").join(hubs.alias("b"), "member")
              .where((F.col("a.key") != F.col("b.key")) & _may_link(join.percent, "a", "b"))
              .select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct().checkpoint())
-    first = _verified(tried, texts, named, ranks, join)
+    first = _verified(tried, texts, members, ranks, join)
     groups = components(first).checkpoint()
 
     placed = (postings.join(hubs.select("member", F.col("key").alias("hub_key")), "member")
@@ -257,36 +257,35 @@ def _links(texts: DataFrame, named: DataFrame, postings: DataFrame, ranks,
             .select(F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b"))
             .distinct())
     known = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    second = _verified(rest.join(known, ["a", "b"], "left_anti").checkpoint(), texts, named, ranks, join)
+    second = _verified(rest.join(known, ["a", "b"], "left_anti").checkpoint(), texts, members, ranks, join)
     return components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(second))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, named: DataFrame, ranks,
+def _verified(pairs: DataFrame, texts: DataFrame, members: DataFrame, ranks,
               join: JaccardJoin) -> DataFrame:
     """The pairs whose prefixes meet under every order and whose sets are as
     similar as asked for. Whole sets are moved only for pairs that pass the first test."""
     longs = pa.list_(pa.int64())
-    meeting = _with_both(pairs, texts, named, _described(join, _later_prefixes(join, ranks), pa.list_(longs)),
+    meeting = _with_both(pairs, texts, members, _described(join, _later_prefixes(join, ranks), pa.list_(longs)),
                          "array<array<long>>")
     for k in range(join.orders - 1):
         meeting = meeting.where(F.arrays_overlap(F.col("of_a")[k], F.col("of_b")[k]))
-    both = _with_both(meeting.select("a", "b").checkpoint(), texts, named,
+    both = _with_both(meeting.select("a", "b").checkpoint(), texts, members,
                       _described(join, lambda shingles: shingles.view(np.int64), longs), "array<long>")
     common = F.size(F.array_intersect("of_a", "of_b"))
     return both.where(common * (100 + join.percent) >= join.percent * (F.size("of_a") + F.size("of_b"))
                       ).select("a", "b")
 
 
-def _with_both(pairs: DataFrame, texts: DataFrame, named: DataFrame, scan, kind: str) -> DataFrame:
+def _with_both(pairs: DataFrame, texts: DataFrame, members: DataFrame, scan, kind: str) -> DataFrame:
     """Each pair with what ``scan`` says of its two sets."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    bearers = (named.join(needed, "key").groupBy("key").agg(F.min("id").alias("id"))
-               .select("id").distinct().checkpoint())
+    bearers = members.join(needed, "key").select(F.col("first_id").alias("id")).distinct().checkpoint()
     if bearers.count() <= BROADCAST_ROWS:
         bearers = F.broadcast(bearers)
     # A repeated id can bear several texts, so the key comes from the text itself.
-    found = (texts.join(bearers, "id", "left_semi").select("text").distinct()
-             .mapInArrow(scan, f"key long, found {kind}"))
+    found = (texts.join(bearers, "id", "left_semi").select("text")
+             .mapInArrow(scan, f"key long, found {kind}").dropDuplicates(["key"]))
     return (pairs.join(found.select(F.col("key").alias("a"), F.col("found").alias("of_a")), "a")
             .join(found.select(F.col("key").alias("b"), F.col("found").alias("of_b")), "b"))
 
