@@ -14,6 +14,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -29,6 +30,8 @@ MAX_BITS = 20
 RUN = 128
 BLOCK_IDS = 1 << 16
 REMEMBERED_PIECES = 300_000
+# Where the blocks begin is named to every task up to this many, so that no ids are shuffled.
+BROADCAST_BLOCKS = 1_000_000
 
 BLOCK_SCHEMA = ("shard long, block int, n_ids long, doc_ids array<long>, lengths array<long>, "
                 "checkpoints array<long>, bits binary")
@@ -96,9 +99,10 @@ class PieceEncoder:
         pieces = set().union(*cut)
         new = pieces.difference(self.known)
         if len(self.known) + len(new) > REMEMBERED_PIECES:
-            self.known.clear()
-            self.stems.clear()
-            new = pieces
+            for memory in (self.known, self.stems):
+                for old in list(islice(memory, len(memory) // 2 + 1)):
+                    del memory[old]
+            new = pieces.difference(self.known)
         if new:
             self._learn(new)
         return [b"".join(map(self.known.__getitem__, words)) + self.end for words in cut]
@@ -295,6 +299,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     starts = blocks.select("shard", "block", F.coalesce(F.sum("n_ids").over(within), F.lit(0)).alias("inside")).join(
         shards, "shard").select("shard", "block", (F.col("before") + F.col("inside")).alias("start"))
 
+    starts = starts.checkpoint()
+    if starts.count() <= BROADCAST_BLOCKS:
+        starts = F.broadcast(starts)
+
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = Code(np.frombuffer(shared.value, np.uint8))
         for batch in batches:
@@ -305,14 +313,12 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ends = np.cumsum(sizes)
                 values = pa.Array.from_buffers(pa.binary(), len(sizes), [
                     None, pa.py_buffer(np.concatenate([[0], ends * 4]).astype(np.int32)), pa.py_buffer(ids)])
-                same = [pa.array(np.full(len(sizes), row.column(c)[0].as_py())) for c in ("shard", "block")]
                 yield pa.RecordBatch.from_arrays(
-                    [*same, row.column("doc_ids")[0].values, pa.array(ends - sizes), values],
-                    ["shard", "block", "id", "at", "ids"])
+                    [row.column("doc_ids")[0].values, pa.array(row.column("start")[0].as_py() + ends - sizes), values],
+                    ["id", "start", "ids"])
 
-    return (blocks.select("shard", "block", "doc_ids", "lengths", "checkpoints", "bits")
-            .mapInArrow(unpack, "shard long, block long, id long, at long, ids binary")
-            .join(starts, ["shard", "block"]).select("id", (F.col("start") + F.col("at")).alias("start"), "ids"))
+    return (blocks.join(starts, ["shard", "block"]).select("start", "doc_ids", "lengths", "checkpoints", "bits")
+            .mapInArrow(unpack, "id long, start long, ids binary"))
 
 
 def digest_token_files(spark: SparkSession, path: str) -> DataFrame:
