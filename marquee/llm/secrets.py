@@ -78,7 +78,10 @@ def _changes(text: Column, pair: str) -> Column:
 
 
 def features(words: list[str]) -> Column:
-    """The forest's inputs for a finding; ``words`` is the dictionary."""
+    """The forest's inputs for a finding; ``words`` is the dictionary.
+
+    The name of a credential before a finding is not among them: labels often come from
+    such names, and the forest is there for the secrets that stand without one."""
     c, before, after = F.col("candidate"), F.col("before"), F.col("after")
     covered = F.regexp_replace(F.lower(c), "|".join(words), "") if words else c
     share = lambda pattern: F.regexp_count(c, F.lit(pattern)) / F.char_length(c)
@@ -87,16 +90,18 @@ def features(words: list[str]) -> Column:
         F.char_length(c), share("[0-9]"), share("[A-Z]"), share("[a-fA-F0-9]"),
         _changes(c, "(?<=[0-9])[A-Za-z]"), _changes(c, "(?<=[A-Za-z])[0-9]"), _changes(c, "(?<=[a-z])[A-Z]"),
         1 - F.char_length(covered) / F.char_length(c), share("[/.]"), share("[^A-Za-z0-9]"), flag(c, r"^(?:/|\.|www)|\.[a-z]{2,4}$"),
-        flag(before, ASSIGNED), flag(before, "[\"'=:]\\s*$"), flag(before, r"[A-Za-z]\s$"), flag(after, "^[\"']"),
+        flag(before, r"[A-Za-z]\s$"), flag(before, r"(?i)\b(?:id|number|file|see|at|page|version)\W*$"),
         flag(after, r"^\s[A-Za-z]"))]))
 
 
 def train_filter(labelled: DataFrame, words: list[str], rows: int = TRAINING_ROWS,
                  seed: int = 7) -> RandomForestClassificationModel | None:
-    """Fit the forest on findings with a ``label`` of 0 or 1: at most about
-    ``rows`` of them, the same ones in every run. None without labelled findings."""
-    order = F.xxhash64(F.lit(seed), "candidate", "before")
-    sample = labelled.orderBy(order).limit(rows).select(F.col("label").cast("double"), features(words).alias("features")).checkpoint()
+    """Fit the forest on findings with a ``label`` of 0 or 1: at most ``rows`` of them,
+    the same ones in every run. A string counts once however often it was found, and as a
+    secret if it was labelled so anywhere. None without labelled findings."""
+    once = labelled.where("label is not null").groupBy("candidate").agg(
+        F.max(F.struct("label", "before", "after")).alias("found")).select("candidate", "found.*")
+    sample = once.orderBy(F.xxhash64(F.lit(seed), "candidate"), "candidate").limit(rows).select(F.col("label").cast("double"), features(words).alias("features")).checkpoint()
     if sample.isEmpty():
         return None
     return RandomForestClassifier(numTrees=30, maxDepth=8, seed=seed).fit(sample)
