@@ -2,9 +2,10 @@
 
 A passage counts as leaked when a window of the document, as long as the
 benchmark item, is similar enough to it. Windows and items get a SimHash
-fingerprint each. Fingerprints within the radius agree on at least one of
-``radius + 1`` blocks of bits, so a join on the blocks finds every such pair,
-and the exact similarity of the weighted shingles then settles it.
+fingerprint each, cut into blocks of bits. Of two fingerprints within the radius,
+one block differs in no more than its share of the bits. So a join of the windows'
+blocks with all such neighbours of the items' blocks finds every pair, and the
+exact similarity of the weighted shingles then settles it.
 
 A window that shares no shingle with an item has similarity 0. So windows are
 only cut where a document has a shingle of an item, at the place that lines the
@@ -17,11 +18,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BITS = 64
+BLOCKS = 4
 # Item shingles, and places to look at, are sent to every executor up to this many.
 BROADCAST_SHINGLES = 2_000_000
 
@@ -61,11 +64,19 @@ def simhash(features: Column) -> Column:
     return F.aggregate(signs, F.lit(0).cast("bigint"), lambda total, bit: total.bitwiseOR(bit))
 
 
-def blocks(fingerprint: Column, radius: int) -> Column:
-    """The fingerprint cut into ``radius + 1`` numbered blocks of bits."""
-    edges = [BITS * k // (radius + 1) for k in range(radius + 2)]
-    return F.array(*[F.struct(F.lit(k).alias("block"), F.shiftrightunsigned(fingerprint, a).bitwiseAND(
-        F.lit((1 << (b - a)) - 1)).alias("bits")) for k, (a, b) in enumerate(zip(edges, edges[1:]))])
+def blocks(fingerprint: Column) -> Column:
+    """The fingerprint cut into ``BLOCKS`` numbered blocks of bits."""
+    width = BITS // BLOCKS
+    return F.array(*[F.struct(F.lit(k).alias("block"), F.shiftrightunsigned(fingerprint, k * width).bitwiseAND(
+        F.lit((1 << width) - 1)).alias("bits")) for k in range(BLOCKS)])
+
+
+def nearby(bits: Column, radius: int) -> Column:
+    """All values of a block that differ from ``bits`` in its share of the radius: of two
+    fingerprints within the radius, one block does not differ in more."""
+    changes = [sum(1 << bit for bit in some) for n in range(radius // BLOCKS + 1)
+               for some in combinations(range(BITS // BLOCKS), n)]
+    return F.transform(F.lit(changes), lambda change: bits.bitwiseXOR(change.cast("bigint")))
 
 
 _RUNS = "struct<out:array<struct<h:bigint,n:int>>,h:bigint,n:int>"
@@ -118,8 +129,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: Contamination = Con
     prints = [table.withColumn("features", F.transform("words", lambda w: F.xxhash64(w)))
               .withColumn("fingerprint", simhash(F.col("features")))
               .withColumn("counted", _counted(_by_size(sizes))).checkpoint() for table in (windows, items)]
-    blocked = [t.select("*", F.explode(blocks(F.col("fingerprint"), rules.radius)).alias("b"))
+    blocked = [t.select("*", F.explode(blocks(F.col("fingerprint"))).alias("b"))
                .select("*", "b.*").drop("b", "words", "size", "features") for t in prints]
+    # The far fewer items look around, so that a window is compared with few of them.
+    blocked[1] = blocked[1].withColumn("bits", F.explode(nearby(F.col("bits"), rules.radius)))
     near = (blocked[0].alias("w").join(blocked[1].alias("i"), ["length", "block", "bits"])
             .where(F.bit_count(F.col("w.fingerprint").bitwiseXOR(F.col("i.fingerprint"))) <= rules.radius))
     common = F.size(F.array_intersect("w.counted", "i.counted"))
