@@ -129,12 +129,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: Contamination = Con
     prints = [table.withColumn("features", F.transform("words", lambda w: F.xxhash64(w)))
               .withColumn("fingerprint", simhash(F.col("features")))
               .withColumn("counted", _counted(_by_size(sizes))).checkpoint() for table in (windows, items)]
-    blocked = [t.select("*", F.explode(blocks(F.col("fingerprint"))).alias("b"))
-               .select("*", "b.*").drop("b", "words", "size", "features") for t in prints]
-    # The far fewer items look around, so that a window is compared with few of them.
-    blocked[1] = blocked[1].withColumn("bits", F.explode(nearby(F.col("bits"), rules.radius)))
-    near = (blocked[0].alias("w").join(blocked[1].alias("i"), ["length", "block", "bits"])
-            .where(F.bit_count(F.col("w.fingerprint").bitwiseXOR(F.col("i.fingerprint"))) <= rules.radius))
+    found, wanted = (table.select("*", F.explode(blocks(F.col("fingerprint"))).alias("b")).select("*", "b.*")
+                     for table in prints)
+    # The far fewer items look around, so that a window is compared with few of them. They
+    # are many rows then, which no task gets whole.
+    around = wanted.select("item", "length", "fingerprint", "block", F.explode(nearby(F.col("bits"), rules.radius)).alias("bits"))
+    near = (found.select("key", "start", "length", "block", "bits", "fingerprint", "counted").alias("w").hint("shuffle_merge")
+            .join(around.alias("i"), ["length", "block", "bits"])
+            .where(F.bit_count(F.col("w.fingerprint").bitwiseXOR(F.col("i.fingerprint"))) <= rules.radius)
+            .select("key", "start", "length", "w.counted", "item", "i.fingerprint").alias("w")
+            .join(prints[1].select("item", "length", "fingerprint", "counted").alias("i"), ["item", "length", "fingerprint"]))
     common = F.size(F.array_intersect("w.counted", "i.counted"))
     whole = F.size("w.counted") + F.size("i.counted") - common
     return (near.where(100 * common >= rules.percent * whole)
