@@ -129,7 +129,8 @@ def context_key(last: np.ndarray, order: int) -> np.ndarray:
     return mix((last & _U((1 << 8 * order) - 1)) | _U(order << 8 * ORDER))
 
 
-GATHERED = "block int, kind int, key long, last long, n long, next array<struct<byte:int,n:long>>"
+# ``next`` has a number for each byte that follows a context: its count times 256, and the byte.
+GATHERED = "block int, kind int, key long, last long, n long, next array<long>"
 
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,21 +156,20 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts = np.flatnonzero(np.concatenate([[True], last[1:] != last[:-1]]))
             yield from _rows(block, LONGEST if order == ORDER else SHORT, context_key(last[starts], order),
                              last[starts] if order == ORDER else None,
-                             following=(np.append(starts, len(code)), (code & _U(255)).astype(np.int32), counts))
+                             following=(np.append(starts, len(code)), counts << 8 | (code & _U(255)).astype(np.int64)))
 
 
 def _rows(block: int, kind: int, keys: np.ndarray, last: np.ndarray | None = None, counts: np.ndarray | None = None,
-          following: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None) -> Iterator[pa.RecordBatch]:
+          following: tuple[np.ndarray, np.ndarray] | None = None) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("block", pa.int32()), ("kind", pa.int32()), ("key", pa.int64()), ("last", pa.int64()),
-                        ("n", pa.int64()), ("next", pa.list_(pa.struct([("byte", pa.int32()), ("n", pa.int64())])))])
+                        ("n", pa.int64()), ("next", pa.list_(pa.int64()))])
     for a in range(0, len(keys), POSITIONS):
         b = min(a + POSITIONS, len(keys))
         pairs = pa.nulls(b - a, schema.field("next").type)
         if following:
-            offsets, after, often = following
-            here = slice(offsets[a], offsets[b])
+            offsets, packed = following
             pairs = pa.ListArray.from_arrays(pa.array((offsets[a:b + 1] - offsets[a]).astype(np.int32)),
-                                             pa.StructArray.from_arrays([pa.array(after[here]), pa.array(often[here])], ["byte", "n"]))
+                                             pa.array(packed[offsets[a]:offsets[b]]))
         longs = [pa.nulls(b - a, pa.int64()) if x is None else pa.array(x[a:b].view(np.int64)) for x in (keys, last, counts)]
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.full(b - a, block, np.int32)), pa.array(np.full(b - a, kind, np.int32)), *longs, pairs], schema=schema)
@@ -309,10 +309,10 @@ def _model(how: ContextMixing, batches: Iterator[pa.RecordBatch]) -> tuple[np.nd
         some = batch.filter(is_word)
         words.append((some.column("key").to_numpy().view(_U), some.column("n").to_numpy()))
         some = batch.filter(pc.invert(is_word))
-        pairs = some.column("next").flatten()
+        packed = some.column("next").flatten().to_numpy()
         contexts.append((some.column("key").to_numpy(), some.column("last").fill_null(0).to_numpy(),
                          some.column("kind").to_numpy() == LONGEST, some.column("next").value_lengths().to_numpy(),
-                         pairs.field("byte").to_numpy(), pairs.field("n").to_numpy()))
+                         packed & 255, packed >> 8))
     keys, counts = (np.concatenate(x) for x in zip(*words))
     order = np.argsort(keys)
     return keys[order], counts[order], Mixer(how, *(np.concatenate(x) for x in zip(*contexts)))
@@ -370,8 +370,8 @@ def score_texts(docs: DataFrame, held_out, how: ContextMixing = ContextMixing(),
     known = words.withColumn("n", F.sum("n").over(Window.partitionBy("key"))).where("n <> 1")
     contexts = gathered.where(F.col("kind") != WORD).select("block", "kind", "key", "last", "next")
     totals = (contexts.select("key", F.explode("next").alias("next"))
-              .groupBy("key", "next.byte").agg(F.sum("next.n").alias("n"))
-              .groupBy("key").agg(F.collect_list(F.struct("byte", "n")).alias("next")))
+              .groupBy("key", (F.col("next") % 256).alias("byte")).agg(F.sum(F.shiftright("next", 8)).alias("n"))
+              .groupBy("key").agg(F.collect_list(F.col("n") * 256 + F.col("byte")).alias("next")))
     model = known.unionByName(contexts.drop("next").join(totals, "key"), allowMissingColumns=True)
     texts = dealt.withColumn("is_text", F.lit(1))
     scored = (model.withColumn("is_text", F.lit(0)).unionByName(texts, allowMissingColumns=True)
