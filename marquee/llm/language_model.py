@@ -209,6 +209,7 @@ class Mixer:
         self.strengths = 32
         self.learn()
         self.log10 = self.scores()
+        del self.along, self.at
 
     def evidence(self, rows: np.ndarray, without_own: bool) -> tuple[np.ndarray, np.ndarray]:
         """Log odds of the bits of each byte, per predictor, and the gate of each bit."""
@@ -290,6 +291,7 @@ class Mixer:
 def _score(how: ContextMixing, corpus: tuple[int, int, int]):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, parts in sorted_groups(batches, "block"):
+            model = None  # The last block's model goes before the next is made.
             for (is_text,), rows in sorted_groups(parts, "is_text"):
                 if not is_text:
                     model = _model(how, rows)
@@ -312,7 +314,7 @@ def _model(how: ContextMixing, batches: Iterator[pa.RecordBatch]) -> tuple[np.nd
         packed = some.column("next").flatten().to_numpy()
         contexts.append((some.column("key").to_numpy(), some.column("last").fill_null(0).to_numpy(),
                          some.column("kind").to_numpy() == LONGEST, some.column("next").value_lengths().to_numpy(),
-                         packed & 255, packed >> 8))
+                         (packed & 255).astype(np.int32), packed >> 8))
     keys, counts = (np.concatenate(x) for x in zip(*words))
     order = np.argsort(keys)
     return keys[order], counts[order], Mixer(how, *(np.concatenate(x) for x in zip(*contexts)))
