@@ -178,17 +178,20 @@ def _rows(block: int, kind: int, keys: np.ndarray, last: np.ndarray | None = Non
 class Mixer:
     """Log probabilities of every byte after every longest context of a block."""
 
-    def __init__(self, how: ContextMixing, keys: np.ndarray, last: np.ndarray, known: np.ndarray,
-                 sizes: np.ndarray, following: np.ndarray, counts: np.ndarray):
-        """A context has a key, how many bytes follow it, and those with their counts;
-        the longest ones, marked by ``known``, also have their ``last`` bytes."""
+    def __init__(self, how: ContextMixing, columns: list[np.ndarray]):
+        """``columns``: for each context its key, its ``last`` bytes if it is one of the
+        longest, whether it is, and how many bytes follow it; then all of those bytes, and
+        their counts. The list is emptied, so that its arrays can go before learning."""
         self.how = how
+        keys, last, known, sizes, following, counts = columns
+        columns.clear()
         order = np.argsort(keys)
         number = np.empty(len(keys), np.int64)
         number[order] = np.arange(len(keys))
         place = np.repeat(number, sizes) << 8 | following
         sort = np.argsort(place)
         place, counts = place[sort], counts[sort]
+        del sort, number
         # along[j]: how often the context was followed by a byte that begins with the same j bits.
         along = np.empty((9, len(place)), np.float32)
         for j in range(9):
@@ -196,6 +199,7 @@ class Mixer:
             change = np.concatenate([[True], begins[1:] != begins[:-1]])
             along[j] = np.add.reduceat(counts, np.flatnonzero(change))[np.cumsum(change) - 1]
         self.along = along
+        del counts, begins, change
         longest = np.repeat(known, sizes)
         last, following = np.repeat(last, sizes)[longest].view(_U), following[longest]
         self.code = last << _U(8) | following.astype(_U)
@@ -204,7 +208,8 @@ class Mixer:
         ordered = keys[order].view(_U)
         by_hash = np.argsort(ordered)
         self.at = np.stack([np.searchsorted(place, by_hash[np.searchsorted(
-            ordered, context_key(last, k), sorter=by_hash)] << 8 | following) for k in range(1, ORDER + 1)]).astype(np.int32)
+            ordered, context_key(last, k), sorter=by_hash)] << 8 | following).astype(np.int32) for k in range(1, ORDER + 1)])
+        del keys, known, sizes, place, longest, last, following, order, ordered, by_hash, sort
         self.weights = np.full((8 * (ORDER + 1), ORDER), 0.3, np.float32)
         self.strengths = 32
         self.learn()
@@ -314,10 +319,15 @@ def _model(how: ContextMixing, batches: Iterator[pa.RecordBatch]) -> tuple[np.nd
         packed = some.column("next").flatten().to_numpy()
         contexts.append((some.column("key").to_numpy(), some.column("last").fill_null(0).to_numpy(),
                          some.column("kind").to_numpy() == LONGEST, some.column("next").value_lengths().to_numpy(),
-                         (packed & 255).astype(np.int32), packed >> 8))
+                         (packed & 255).astype(np.uint8), packed >> 8))
     keys, counts = (np.concatenate(x) for x in zip(*words))
     order = np.argsort(keys)
-    return keys[order], counts[order], Mixer(how, *(np.concatenate(x) for x in zip(*contexts)))
+    columns = list(map(list, zip(*contexts)))
+    contexts.clear()
+    for k, parts in enumerate(columns):
+        columns[k] = np.concatenate(parts)
+        parts.clear()
+    return keys[order], counts[order], Mixer(how, columns)
 
 
 def _scored(batch: pa.RecordBatch, words: np.ndarray, counts: np.ndarray, mixer: Mixer,
@@ -360,9 +370,10 @@ def score_texts(docs: DataFrame, held_out, how: ContextMixing = ContextMixing(),
     rows = docs.select(F.col(key).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                        F.col(text).cast("string").alias("text"))
     size, ends = rows.agg(F.sum(F.octet_length("text")), F.count_if(~F.col("held_out"))).first()
+    # One block a task: under a hash of the block, some tasks would get several.
     blocks = max(1, math.ceil((size or 0) / how.block_bytes))
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))
-    gathered = write_table(dealt.repartition(blocks, "block").sortWithinPartitions("block").mapInArrow(_gather, GATHERED),
+    gathered = write_table(dealt.repartitionById(blocks, "block").sortWithinPartitions("block").mapInArrow(_gather, GATHERED),
                            scratch_dir(docs.sparkSession, "language-model"))
     # Most words occur once in the corpus; their counts need not travel back to the blocks.
     words = gathered.where(F.col("kind") == WORD).select("block", "kind", "key", "n")
@@ -371,13 +382,14 @@ def score_texts(docs: DataFrame, held_out, how: ContextMixing = ContextMixing(),
     corpus = tokens + ends, types + int(ends > 0), ends
     known = words.withColumn("n", F.sum("n").over(Window.partitionBy("key"))).where("n <> 1")
     contexts = gathered.where(F.col("kind") != WORD).select("block", "kind", "key", "last", "next")
-    totals = (contexts.select("key", F.explode("next").alias("next"))
+    # Dealt out by key before the lists are opened: one shuffle, of lists, serves both sums.
+    totals = (contexts.select("key", "next").repartition("key").select("key", F.explode("next").alias("next"))
               .groupBy("key", (F.col("next") % 256).alias("byte")).agg(F.sum(F.shiftright("next", 8)).alias("n"))
               .groupBy("key").agg(F.collect_list(F.col("n") * 256 + F.col("byte")).alias("next")))
     model = known.unionByName(contexts.drop("next").join(totals, "key"), allowMissingColumns=True)
     texts = dealt.withColumn("is_text", F.lit(1))
     scored = (model.withColumn("is_text", F.lit(0)).unionByName(texts, allowMissingColumns=True)
-              .repartition(blocks, "block").sortWithinPartitions("block", "is_text")
+              .repartitionById(blocks, "block").sortWithinPartitions("block", "is_text")
               .mapInArrow(_score(how, corpus), T.StructType([
                   rows.schema["id"], rows.schema["held_out"],
                   *(T.StructField(name, T.LongType()) for name in ("n_tokens", "n_known", "train_tokens")),

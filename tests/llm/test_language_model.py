@@ -53,8 +53,8 @@ def test_bytes_after_a_context_have_a_total_probability_of_one():
     rest = sum(map(len, keys[1:]))
     contexts = len(last) + rest
     counts = r.integers(0, 50, contexts * 256) * (r.random(contexts * 256) < 0.05)
-    mixer = Mixer(QUICK, np.concatenate(keys).view(np.int64), np.append(last, np.zeros(rest, np.uint64)).view(np.int64),
-                  np.arange(contexts) < len(last), np.full(contexts, 256), np.tile(np.arange(256), contexts), counts)
+    mixer = Mixer(QUICK, [np.concatenate(keys).view(np.int64), np.append(last, np.zeros(rest, np.uint64)).view(np.int64),
+                          np.arange(contexts) < len(last), np.full(contexts, 256), np.tile(np.arange(256), contexts), counts])
     assert np.allclose((10 ** mixer.log10).reshape(-1, 256).sum(1), 1)
 
 
