@@ -3,7 +3,7 @@
 Pages of one host come from one template. Their element trees are aligned by
 simple tree matching, a few dozen pages at a time. A place that says the same on
 several pages which otherwise differ belongs to the template; places that vary hold
-content. The text is that of the page's articles or main element if these hold
+content, and so do an article's headings before them. The text is that of the page's articles or main element if these hold
 nearly all of the varying text, else all varying text. Elements that by name or class are menus, footers, adverts and the
 like are left out from the start, as their text varies too, but not if they hold
 the article itself. A page that has no
@@ -254,6 +254,25 @@ def find_template(pages: list[Node]) -> None:
     for k in distinct.values():
         if not open_.isdisjoint(said[k]):
             open_ -= _mark_template(pages, k, texts, set(distinct.values()))
+    for page in pages:
+        _keep_headings(page)
+
+
+def _keep_headings(page: Node) -> None:
+    """Take back headings of an article that stand before text of its own: recipes
+    all say "Ingredients", but it belongs to what follows."""
+    left, own = [(page, False)], False  # From the end; ``own``: the page's own text comes next.
+    while left:
+        part, inside = left.pop()
+        if isinstance(part, str):
+            own = own or bool(part.strip())
+        elif part.fixed:
+            own = own and inside and part.tag in HEADINGS
+            part.fixed = not own
+        elif not part.skipped:
+            if part.tag in ("article", "main"):
+                inside, own = True, False
+            left += [(child, inside) for child in part.parts]
 
 
 def _mark_template(pages: list[Node], k: int, texts: list[tuple[str, ...]], distinct: set[int]) -> set[tuple[str, str]]:

@@ -99,3 +99,10 @@ def test_a_passage_that_some_articles_share_stays():
     pages = ["<article>" + "".join(f"<p>Line {k} of {n}</p>" for k in range(n)) + "<p>Shared passage</p>" * (n % 3 == 0)
              + f"<p>End of {n}</p></article>" for n in range(4, 20)]
     assert [n for n, text in enumerate(texts_of(pages), 4) if "Shared passage" in text] == [6, 9, 12, 15, 18]
+
+
+def test_headings_that_articles_share_stay_before_their_text():
+    pages = [f"<article><h1>Dish {n}</h1><h2>Ingredients</h2><ul><li>Item {n}<li>Spice {n}</ul><div><h2>Method</h2></div>"
+             f"<p>Cook {n}<p>Serve {n}</p><h3>Our newest recipes</h3><p>See the front page</p></article>" for n in range(8)]
+    want = [f"Dish {n}\nIngredients\nItem {n}\nSpice {n}\nMethod\nCook {n}\nServe {n}" for n in range(8)]
+    assert texts_of(pages) == want
