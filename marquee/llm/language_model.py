@@ -58,7 +58,9 @@ def spelled(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Offsets and bytes of the texts as the model reads them: A-Z in lower case,
     a space after each word, a line feed at the end. As many line feeds as the
     longest context has bytes stand before each text."""
-    words = pc.replace_substring_regex(pc.ascii_lower(texts.fill_null("")), "[\\x20\\x09-\\x0D]+", " ")
+    # All white space but single spaces, which stay as they are.
+    space = "[\\x09-\\x0D][\\x20\\x09-\\x0D]*|\\x20[\\x20\\x09-\\x0D]+"
+    words = pc.replace_substring_regex(pc.ascii_lower(texts.fill_null("")), space, " ")
     words = pc.ascii_trim(words, " ")
     closing = pc.if_else(pc.equal(words, ""), "\n", " \n")
     return column_bytes(pc.binary_join_element_wise("\n" * ORDER, words, closing, ""))
@@ -144,9 +146,9 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sizes = np.diff(cut.bounds)
                 words.add(cut.hashes >> _U(1), np.repeat(learn[cut.first:cut.first + len(sizes)], sizes))
             offsets, data = spelled(batch.column("text"))
+            learn = np.repeat(learn, np.diff(offsets))
             for places, code in cells(offsets, data):
-                of = np.searchsorted(offsets, places + offsets[0], "right") - 1
-                contexts.add(code, learn[of])
+                contexts.add(code, learn[places])
         keys, counts = words.all()
         yield from _rows(block, WORD, keys, counts=counts)
         code, counts = contexts.all()
@@ -336,11 +338,11 @@ def _scored(batch: pa.RecordBatch, words: np.ndarray, counts: np.ndarray, mixer:
     sizes, often = [], []
     for cut in words_of(texts, lower=True):
         sizes.append(np.diff(cut.bounds) + 1)
-        keys = cut.hashes >> _U(1)
+        keys, which = np.unique(cut.hashes >> _U(1), return_inverse=True)
         place = np.minimum(np.searchsorted(words, keys), len(words) - 1)
         # A word that the model leaves out was learned from once.
         found = np.where(words[place] == keys, counts[place], 1) if len(words) else np.ones(len(keys), np.int64)
-        often.append(np.insert(found, cut.bounds[1:], ends))
+        often.append(np.insert(found[which], cut.bounds[1:], ends))
     sizes, often = np.concatenate(sizes), np.concatenate(often)
     starts = np.cumsum(sizes) - sizes
     base = np.log10((often + 1) / (tokens + types + 1))
