@@ -26,6 +26,9 @@ GROUP = 48
 # then in bands eight times as wide, and so on.
 BANDS_PER_OCTAVE = 4
 WIDEN = 8
+# Sizes of bands are sent to every executor up to this many, so that a large band is
+# dealt out without first meeting in one task.
+BROADCAST_BANDS = 1_000_000
 
 _STATE = "struct<settled:array<struct<id:bigint,take:int>>,size:bigint,id:bigint,part:double>"
 
@@ -104,7 +107,9 @@ def round_copies(units: DataFrame, seed: int = 0) -> DataFrame:
     done, level = [], 0
     left = units.withColumn("band", F.floor(F.log2(F.col("size") + 1) * BANDS_PER_OCTAVE).cast("int"))
     while True:
-        counts = left.groupBy("number", "band").agg(F.count("*").alias("n"))
+        counts = left.groupBy("number", "band").agg(F.count("*").alias("n")).checkpoint()
+        if counts.count() <= BROADCAST_BANDS:
+            counts = F.broadcast(counts)
         cell = F.pmod(F.xxhash64(F.lit(seed + level), "id"), F.ceil(F.col("n") / GROUP))
         folded = (left.join(counts, ["number", "band"]).withColumn("cell", cell)
                   .repartition("number", "band", "cell").groupBy("number", "band", "cell")
@@ -125,9 +130,9 @@ def round_copies(units: DataFrame, seed: int = 0) -> DataFrame:
 
 def plan_mixture(docs: DataFrame, mixture: Mixture = Mixture(), key: str = "doc_id",
                  text: str = "text", source: str = "source") -> DataFrame:
-    """``(doc_id, size, source_size, target, copies, taken)`` per document:
-    its words, the words of its source and how many of them the mix takes, and
-    how often the document is taken, also counted in words.
+    """``(doc_id, size, source_size, target, copies, taken, source)`` per document:
+    its words, the words of its source and how many of them the mix takes, how
+    often the document is taken, also counted in words, and its source.
 
     A null text has no words. A null source is a source. Rows of a source that
     repeat an id are taken together, each as often as the other; so are rows
@@ -146,7 +151,7 @@ def plan_mixture(docs: DataFrame, mixture: Mixture = Mixture(), key: str = "doc_
     copies = F.col("whole") + F.col("take")
     return placed.join(drawn, (F.col("number") == F.col("of")) & F.col("id").eqNullSafe(F.col("drawn"))).select(
         F.col("id").alias(key), "size", "source_size", "target",
-        copies.cast("long").alias("copies"), (F.col("size") * copies).cast("long").alias("taken"))
+        copies.cast("long").alias("copies"), (F.col("size") * copies).cast("long").alias("taken"), "source")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,8 +160,11 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeat_documents(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
-    """The mix itself: each row as often as it is taken, with its columns."""
-    copies = plan_mixture(docs, mixture).where("copies > 0").groupBy("doc_id").agg(
-        F.first("copies").alias("_copies"))
-    joined = docs.join(copies.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    """The mix itself: each row as often as it is taken, with its columns. An id that
+    several sources have is taken from each as planned for that source."""
+    copies = (plan_mixture(docs, mixture).where("copies > 0")
+              .groupBy(F.col("doc_id").alias("id"), F.col("source").alias("of")).agg(F.first("copies").alias("copies")))
+    rows = docs.select(F.struct(*(docs[f"`{name}`"] for name in docs.columns)).alias("row"))
+    joined = rows.join(copies, F.col("row.doc_id").cast("long").eqNullSafe(F.col("id"))
+                       & F.col("row.source").eqNullSafe(F.col("of")))
+    return joined.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

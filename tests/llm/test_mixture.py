@@ -70,3 +70,14 @@ def test_rows_repeat_as_planned(table):
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string, source string")
     assert plan_mixture(df).collect() == [] and repeat_documents(df).collect() == []
+
+
+def test_sources_that_share_ids_keep_their_own_copies(spark):
+    rows = [(i, "a b c", source, "x") for i in range(300) for source in ("a", "b", "c")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, _copies string")
+    planned = {r["source"]: r["n"] for r in plan_mixture(df).groupBy("source").agg({"copies": "sum"})
+               .toDF("source", "n").collect()}
+    out = repeat_documents(df)
+    assert out.columns == df.columns
+    assert {r["source"]: r["count"] for r in out.groupBy("source").count().collect()} == planned
+    assert len(set(planned.values())) > 1
