@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.tree_matching import Matching, Shape
+
 PAGES_TOGETHER = 32
 # Pages of a template that must say the same before a place counts as fixed.
 MIN_SUPPORT = 3
@@ -66,6 +68,7 @@ class Node:
     fixed: bool = False
     listing: bool = False
     said: str = ""
+    shape: Shape | None = None
 
     @property
     def children(self) -> list[Node]:
@@ -170,7 +173,7 @@ def blocks(node: Node) -> list[str]:
     return out
 
 
-def align(a: list[Node], b: list[Node]) -> list[tuple[Node, Node]]:
+def align(a: list[Node], b: list[Node], matching: Matching) -> list[tuple[Node, Node]]:
     """Pairs of elements of two lists of sibling trees, in order. Elements that say
     the same are paired first, the others between them by simple tree matching."""
     at = {}
@@ -181,37 +184,10 @@ def align(a: list[Node], b: list[Node]) -> list[tuple[Node, Node]]:
     for i, node in enumerate(a):
         j = at.get((node.tag, node.said), -1)
         if j >= j0:
-            pairs += _align_tags(a[i0:i], b[j0:j])
+            pairs += matching.align(a[i0:i], b[j0:j])
             pairs.append((node, b[j]))
             i0, j0 = i + 1, j + 1
-    return pairs + _align_tags(a[i0:], b[j0:])
-
-
-def _align_tags(a: list[Node], b: list[Node]) -> list[tuple[Node, Node]]:
-    """Pairs of elements with the same tag, in order, as many as can be. Equal ends
-    are paired at once."""
-    pairs, low, high = [], 0, 0
-    while low < min(len(a), len(b)) and a[low].tag == b[low].tag:
-        pairs.append((a[low], b[low]))
-        low += 1
-    while high < min(len(a), len(b)) - low and a[-1 - high].tag == b[-1 - high].tag:
-        pairs.append((a[-1 - high], b[-1 - high]))
-        high += 1
-    x, y = a[low:len(a) - high], b[low:len(b) - high]
-    most = [[0] * (len(y) + 1) for _ in range(len(x) + 1)]
-    for i in range(len(x) - 1, -1, -1):
-        for j in range(len(y) - 1, -1, -1):
-            most[i][j] = max(most[i + 1][j], most[i][j + 1], most[i + 1][j + 1] + (x[i].tag == y[j].tag))
-    i = j = 0
-    while i < len(x) and j < len(y):
-        if x[i].tag == y[j].tag and most[i][j] == most[i + 1][j + 1] + 1:
-            pairs.append((x[i], y[j]))
-            i, j = i + 1, j + 1
-        elif most[i + 1][j] >= most[i][j + 1]:
-            i += 1
-        else:
-            j += 1
-    return pairs
+    return pairs + matching.align(a[i0:], b[j0:])
 
 
 def _places(node: Node) -> list[Node]:
@@ -222,16 +198,20 @@ def _places(node: Node) -> list[Node]:
     return [child for child in node.children if not child.skipped]
 
 
-def _note_texts(page: Node) -> set[tuple[str, str]]:
-    """Note in every place of a page what it says; returns all of it."""
-    found, left = set(), _places(page)
+def _note_texts(page: Node, matching: Matching) -> set[tuple[str, str]]:
+    """Note in every place of a page what it says and its shape; returns all that is said."""
+    found, left, seen = set(), _places(page), []
     while left:
         node = left.pop()
         if node.tag not in CONTAINERS:
             node.said = "\n".join(blocks(node))
             if node.said:
                 found.add((node.tag, node.said))
-        left += _places(node)
+        places = _places(node)
+        seen.append((node, places))
+        left += places
+    for node, places in reversed(seen):
+        node.shape = matching.shape(node.tag, [place.shape for place in places])
     return found
 
 
@@ -248,12 +228,13 @@ def find_template(pages: list[Node]) -> None:
     distinct = {text: k for k, text in enumerate(texts)}
     if len(distinct) <= MIN_SUPPORT:
         return
-    said = [_note_texts(page) for page in pages]
+    matching = Matching()
+    said = [_note_texts(page, matching) for page in pages]
     count = Counter(place for k in distinct.values() for place in said[k])
     open_ = {place for place, n in count.items() if n > MIN_SUPPORT}
     for k in distinct.values():
         if not open_.isdisjoint(said[k]):
-            open_ -= _mark_template(pages, k, texts, set(distinct.values()))
+            open_ -= _mark_template(pages, k, texts, set(distinct.values()), matching)
     for page in pages:
         _keep_headings(page)
 
@@ -275,7 +256,8 @@ def _keep_headings(page: Node) -> None:
             left += [(child, inside) for child in part.parts]
 
 
-def _mark_template(pages: list[Node], k: int, texts: list[tuple[str, ...]], distinct: set[int]) -> set[tuple[str, str]]:
+def _mark_template(pages: list[Node], k: int, texts: list[tuple[str, ...]], distinct: set[int],
+                   matching: Matching) -> set[tuple[str, str]]:
     """Compare all pages with page ``k`` and mark the template places found; returns
     what was said in places with enough pages to decide."""
     first = set(texts[k])
@@ -291,7 +273,7 @@ def _mark_template(pages: list[Node], k: int, texts: list[tuple[str, ...]], dist
             x, y = _places(a), _places(b)
             tags = {node.tag for node in y}
             there.update(id(node) for node in x if counts and node.tag in tags)
-            level += align(x, y)
+            level += align(x, y, matching)
     settled = set()
     for key, support in same.items():
         if support >= MIN_SUPPORT:

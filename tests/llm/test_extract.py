@@ -106,3 +106,19 @@ def test_headings_that_articles_share_stay_before_their_text():
              f"<p>Cook {n}<p>Serve {n}</p><h3>Our newest recipes</h3><p>See the front page</p></article>" for n in range(8)]
     want = [f"Dish {n}\nIngredients\nItem {n}\nSpice {n}\nMethod\nCook {n}\nServe {n}" for n in range(8)]
     assert texts_of(pages) == want
+
+
+def test_places_are_matched_by_what_is_below_them():
+    """Some pages have a box before the article; their containers have the same tags."""
+    def page(n):
+        box = f"<div><ul><li>Offer {n}</ul></div>" * (n % 2)
+        return f"{box}<div><h2>Part {n}</h2><p>Line {n}</p><div><p>Printed in our magazine</p></div></div>"
+
+    got = texts_of([page(n) for n in range(12)])
+    assert got == [f"Offer {n}\n" * (n % 2) + f"Part {n}\nLine {n}" for n in range(12)]
+
+
+def test_thousands_of_mixed_siblings():
+    pages = ["<p>Our magazine</p>" + "".join(f"<{tag}>{n} {k}</{tag}>" for k, tag in enumerate(
+        "p" if (k * (n + 3)) % 7 else "h3" for k in range(2000))) for n in range(5)]
+    assert [text.count("\n") for text in texts_of(pages)] == [1999] * 5
