@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 WORD_START = "▁"
 MAX_NODES = 1_000_000
+# Words share what they begin with. Beyond this many characters they hardly do, and nothing is kept.
+SHARED_CHARACTERS = 256
 
 
 def load_pieces(model_file: str) -> dict[str, float]:
@@ -53,31 +56,34 @@ class Trie:
 
     def clear(self) -> None:
         self.next: dict[tuple[int, str], int] = {}
-        self.best, self.count = [0.0], [0]
+        self.best: list[tuple[float, int]] = [(0.0, 0)]
 
     def tokens(self, word: str) -> int:
         """The number of pieces of a word; new prefixes are added to the trie."""
-        if len(self.best) + len(word) > self.max_nodes:
+        if len(self.best) + min(len(word), SHARED_CHARACTERS) > self.max_nodes:
             self.clear()
-        path, node = [0], 0
-        for end, character in enumerate(word, 1):
+        node = 0
+        # The score and number of pieces of the last prefixes, as far back as a piece can reach.
+        path = deque(self.best[:1], maxlen=max(1, self.longest))
+        for end, character in enumerate(word[:SHARED_CHARACTERS], 1):
             following = self.next.get((node, character))
             if following is None:
                 following = self.next[node, character] = len(self.best)
-                self._add(word, end, path)
+                self.best.append(self._cut(word, end, path))
             node = following
-            path.append(node)
-        return self.count[node]
+            path.append(self.best[node])
+        for end in range(SHARED_CHARACTERS + 1, len(word) + 1):
+            path.append(self._cut(word, end, path))
+        return path[-1][1]
 
-    def _add(self, word: str, end: int, path: list[int]) -> None:
+    def _cut(self, word: str, end: int, path: deque[tuple[float, int]]) -> tuple[float, int]:
         size = len(word[end - 1].encode("utf-8", "replace"))
-        best, count = self.best[path[-1]] + size * self.byte, self.count[path[-1]] + size
-        for begin in range(max(0, end - self.longest), end):
+        best, count = path[-1][0] + size * self.byte, path[-1][1] + size
+        for begin, (before, pieces) in enumerate(path, end - len(path)):
             score = self.pieces.get(word[begin:end])
-            if score is not None and score + self.best[path[begin]] > best:
-                best, count = score + self.best[path[begin]], self.count[path[begin]] + 1
-        self.best.append(best)
-        self.count.append(count)
+            if score is not None and score + before > best:
+                best, count = score + before, pieces + 1
+        return best, count
 
 
 @lru_cache(maxsize=1)

@@ -30,6 +30,14 @@ def test_trie_finds_the_best_cut(words, nodes):
         assert trie.tokens("▁" + word) == best_cut("▁" + word, trie.byte)[1]
 
 
+def test_long_words_are_cut_without_being_kept():
+    trie = Trie(PIECES)
+    for word in ("▁" + "abaébab" * 90, "▁" + "abaébab" * 60 + "中" * 70):
+        assert trie.tokens(word) == best_cut(word, trie.byte)[1]
+    trie.tokens("▁" + "ab" * 200_000)
+    assert len(trie.best) < 1000
+
+
 def test_documents_add_up(spark):
     texts = ["ab aba\nab", None, "", " \t", "é中 " * 5000, "ab aba\nab"]
     df = spark.createDataFrame([(t, i, 0) for i, t in enumerate(texts)] + [("a", None, 0)],
