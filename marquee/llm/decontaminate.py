@@ -162,6 +162,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame,
                       rules: Contamination = Contamination()) -> DataFrame:
     """The documents that hold no benchmark item. Each is judged by its own text, also
     if it has no id or shares it."""
-    row = F.xxhash64("doc_id", "text")
-    found = find_leaks(docs.select(row.alias("_found"), "text"), benchmark, rules, key="_found").select("_found").distinct()
-    return docs.join(found, row == F.col("_found"), "left_anti")
+    # Each document travels as one value, so that its columns may have any names.
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), "text", F.struct("*").alias("document"))
+    found = find_leaks(rows.select("row", "text"), benchmark, rules, key="row").select("row").distinct()
+    return rows.join(found, "row", "left_anti").select("document.*")

@@ -300,9 +300,11 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def drop_near_copies(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """One document of each component: the one with the smallest id. Rows
     without an id stay. Different texts that bear one id are documents of their own."""
-    rows = docs.where("doc_id is not null").withColumn("_row", F.xxhash64("doc_id", "text"))
-    linked = link_similar(rows.select("_row", "text"), join, key="_row")
-    kept = (linked.join(rows.select("_row", "doc_id").distinct(), "_row").groupBy("component_id")
-            .agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first.*"))
-    return rows.dropDuplicates(["doc_id", "_row"]).join(kept, ["doc_id", "_row"], "left_semi").select(
-        *docs.columns).union(docs.where("doc_id is null"))
+    # Each document travels as one value, so that its columns may have any names.
+    rows = docs.where("doc_id is not null").select(
+        F.xxhash64("doc_id", "text").alias("row"), F.col("doc_id").alias("id"), "text", F.struct("*").alias("document"))
+    linked = link_similar(rows.select("row", "text"), join, key="row")
+    kept = (linked.join(rows.select("row", "id").distinct(), "row").groupBy("component_id")
+            .agg(F.min(F.struct("id", "row")).alias("first")).select("first.*"))
+    return rows.dropDuplicates(["id", "row"]).join(kept, ["id", "row"], "left_semi").select(
+        "document.*").union(docs.where("doc_id is null"))

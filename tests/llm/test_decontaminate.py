@@ -58,6 +58,13 @@ def test_clean_documents_without_an_id_stay(spark):
     assert {tuple(r) for r in drop_contaminated(docs, bench).collect()} == {(None, "clean"), (None, None), (4, "other")}
 
 
+def test_other_columns_may_have_any_name(spark):
+    item = "one two three four five six seven"
+    docs = spark.createDataFrame([(1, item, 10, "x"), (2, "clean", 20, "y")], "doc_id long, text string, row int, document string")
+    kept = drop_contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert kept.columns == docs.columns and [tuple(r) for r in kept.collect()] == [(2, "clean", 20, "y")]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     bench = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")

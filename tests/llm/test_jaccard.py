@@ -56,6 +56,15 @@ def test_different_texts_of_one_id_stay(spark):
     assert sorted(map(tuple, drop_near_copies(df).collect())) == [(1, a), (5, b), (7, c)]
 
 
+def test_other_columns_may_have_any_name(spark):
+    a = " ".join(f"a{i}" for i in range(60))
+    df = spark.createDataFrame([(1, a, 10, "x"), (2, a, 20, "y"), (None, a, 30, "z")],
+                               "doc_id long, text string, row int, document string")
+    kept = drop_near_copies(df)
+    assert kept.columns == df.columns
+    assert {tuple(r) for r in kept.collect()} == {(1, a, 10, "x"), (None, a, 30, "z")}
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert link_similar(df).collect() == []
