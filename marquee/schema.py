@@ -48,6 +48,12 @@ TALLY = T.StructType([
     T.StructField("nums", T.IntegerType()),
 ])
 
+RATING_FEED = T.StructType([
+    T.StructField("feed_id", T.LongType()),
+    *RATINGS.fields,
+    T.StructField("arrived_at", T.TimestampType()),
+])
+
 CATALOGUE_LINES = T.StructType([
     T.StructField("line_id", T.LongType()),
     T.StructField("charset", T.StringType()),
@@ -61,6 +67,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "ratings": RATINGS,
     "landing_lines": LANDING_LINES,
     "tally_sink": TALLY,
+    "rating_feed": RATING_FEED,
     "catalogue_lines": CATALOGUE_LINES,
 }
 
