@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,12 +13,14 @@ from marquee.schema import Tables, as_tables
 
 def approx_distinct_raters_per_movie(spark: SparkSession, source: "Tables | str",
                                      rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct raters per movie id (HyperLogLog++, relative
-    standard deviation ``rsd``); sketches merge map-side, so memory per
-    movie is fixed however many ratings it has."""
+    """Estimated distinct raters per movie id (HyperLogLog, relative
+    standard deviation ``rsd``). Sketches merge map-side. One holds a few bytes
+    for each rater of a movie with few, and never more than its full size, so
+    a large catalogue of little-rated movies takes little memory."""
     t = as_tables(spark, source)
-    return rated(t.ratings).groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", rsd=rsd).alias("approx_raters"))
+    registers = math.ceil(math.log2((1.04 / rsd) ** 2))
+    return rated(t.ratings).groupBy("movie_id").agg(F.hll_sketch_estimate(
+        F.hll_sketch_agg("user_id", min(21, max(4, registers)))).alias("approx_raters"))
 
 
 def approx_heavy_hitter_movies(spark: SparkSession, source: "Tables | str",

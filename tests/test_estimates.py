@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.plans import approx, models
+from marquee.schema import Tables
 
 from .conftest import data_dir, duck
 
@@ -159,3 +160,10 @@ def test_taste_clusters_cover_active_users(spark, folder):
     again = {r.user_id: r.cluster for r in
              models.user_taste_clusters(spark, folder, k=5).collect()}
     assert again == {r.user_id: r.cluster for r in rows}
+
+
+def test_movies_with_few_raters_are_counted_exactly(spark):
+    ratings = spark.range(50 * 300).selectExpr(
+        "id AS user_id", "id % 50 AS movie_id", "4.0D AS rating", "timestamp'2021-01-01' AS rated_at")
+    got = approx.approx_distinct_raters_per_movie(spark, Tables.of(spark, ratings=ratings)).collect()
+    assert {(r.movie_id, r.approx_raters) for r in got} == {(m, 300) for m in range(50)}
