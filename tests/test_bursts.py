@@ -41,3 +41,14 @@ def test_one_movie_bursts_and_a_busy_day_is_none(spark):
 def test_a_lone_movie_and_an_empty_log_have_no_bursts(spark):
     for rows in ([(1, 1, 4.0, dt.datetime(2021, 1, d)) for d in range(1, 9)], []):
         assert movie_interest_bursts(spark, Tables.of(spark, ratings=spark.createDataFrame(rows, RATINGS))).collect() == []
+
+
+def test_many_movies_at_once_get_the_states_of_each_alone(spark):
+    rng = np.random.default_rng(5)
+    totals, counts = rng.integers(200, 400, 60), rng.poisson(3, (40, 60))
+    counts[:, 20:24] *= rng.integers(1, 9, (40, 1))
+    found, gain = burst_days(counts, totals, 3.0, 4.0)
+    assert found.any() and not found.all()
+    for movie, inside, more in zip(counts, found, gain):
+        alone = burst_days(movie, totals, 3.0, 4.0)
+        assert (alone[0] == inside).all() and np.array_equal(alone[1], more)
