@@ -8,7 +8,7 @@ from datetime import date, datetime, timezone
 import pytest
 
 from marquee.functions.movies import norm_title
-from marquee.plans import as_known, cohort_months, models, title_matching
+from marquee.plans import as_known, cohort_months, history, models, title_matching
 from marquee.schema import MOVIES, Tables
 
 from .conftest import data_dir, duck
@@ -126,3 +126,12 @@ def test_every_new_movie_is_reported(spark):
     got = title_matching.match_new_titles(spark, data_dir("odd"), out_dir=tempfile.mkdtemp(prefix="marquee-match-")).collect()
     assert got and len({r["movie_id"] for r in got}) == len(got)
     assert all((r["match_id"] is None) == (r["edits"] is None) for r in got)
+
+
+def test_history_features_read_the_log_once(spark, tmp_path):
+    spark.range(1000).selectExpr("id % 30 AS user_id", "id % 7 AS movie_id", "double(id % 5) AS rating",
+                                 "timestamp_seconds(1600000000 + id * 9000) AS rated_at").write.parquet(f"{tmp_path}/log")
+    found = history.rating_history_features(spark, Tables.of(spark, ratings=spark.read.parquet(f"{tmp_path}/log")))
+    assert len(found.collect()) == 1000
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1
