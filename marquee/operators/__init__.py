@@ -4,6 +4,7 @@ from marquee.operators.cohort import cohort_ratings, rated
 from marquee.operators.genres import explode_genres
 from marquee.operators.ranking import top_k, top_k_per_group
 from marquee.operators.stats import STATS, rating_stats
+from marquee.operators.tasks import task_count
 
 __all__ = [
     "STATS",
@@ -11,6 +12,7 @@ __all__ = [
     "explode_genres",
     "rated",
     "rating_stats",
+    "task_count",
     "top_k",
     "top_k_per_group",
 ]
